@@ -16,13 +16,20 @@ PLAIN_INTEGER = r"^[+-]?[0-9]+$"
 
 
 def one_row_per_key(df: DataFrame, *keys: str) -> DataFrame:
-    """Keep one row per key value.
+    """Keep one (arbitrary) row per key value."""
+    return df.dropDuplicates(list(keys))
+
 
-    For tables where rows sharing a key are copies of one delivery.  Spark
-    plans this as a hash aggregate with a map-side partial step, so repeated
-    copies collapse before the shuffle on the key.
+def drop_copies(df: DataFrame) -> DataFrame:
+    """Collapse repeated deliveries of a row.
+
+    For tables where rows sharing a key are exact copies: then removing
+    identical rows is the same as keeping one row per key, and Spark plans it
+    as a hash aggregate over the (projected) columns with a map-side partial
+    step, where a per-key ``dropDuplicates`` would sort to pick text values.
+    Project to the needed columns first so less is hashed and shuffled.
     """
-    return df.dropDuplicates(list(keys))
+    return df.distinct()
 
 
 def strict_double(col: str | Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from tablekit.functions.aggregates import longest_string, register_longest_string
 from tablekit.functions.sql_functions import in_range, register_between
 from tablekit.operators import aggregates as agg
-from tablekit.operators.cleaning import conform_schema, one_row_per_key
+from tablekit.operators.cleaning import conform_schema, drop_copies
 from tablekit.operators.layout import cached_table, compact_table, key_skew_profile, rebalance_table
 from tablekit.operators.merge import merge_by_key, read_current
 from tablekit.operators.relational import share_of_total, top_per_group
@@ -96,10 +96,9 @@ def state_share_of_national_births(
     The state side is filtered before its delivery copies are removed, so
     only that state's rows are shuffled.  Years on one side only are dropped.
     """
-    part = one_row_per_key(
+    part = drop_copies(
         _state_names(spark, data_dir).where((F.col("state") == state) & F.col("year").isNotNull())
-        .select("id", "year", "count"),
-        "id",
+        .select("id", "year", "count")
     )
     whole = _national_names(spark, data_dir).where(F.col("year").isNotNull()).select("year", "count")
     shares = share_of_total(part, whole, ["year"], "count", "state_births", "national_births", "proportion")
@@ -122,7 +121,7 @@ def female_name_totals(spark: SparkSession, data_dir: str, gender: str = "F") ->
     ``NAME_RECORD``; the binding fails before any row is read if a column is
     missing or cannot be widened."""
     typed = conform_schema(_state_names(spark, data_dir), NAME_RECORD)
-    rows = one_row_per_key(typed.where(F.col("gender") == gender).select("id", "name", "count"), "id")
+    rows = drop_copies(typed.where(F.col("gender") == gender).select("id", "name", "count"))
     return agg.sum_by_key(rows, ["name"], "count", "total")
 
 
@@ -226,7 +225,7 @@ def cached_state_names_reuse(spark: SparkSession, data_dir: str, year: int = 201
     Columns: state, births, distinct_names.
     """
     rows = _state_names(spark, data_dir).where(F.col("year") == year).select("id", "name", "state", "count")
-    with cached_table(one_row_per_key(rows, "id"), "state_names_of_year") as cached:
+    with cached_table(drop_copies(rows), "state_names_of_year") as cached:
         births = agg.sum_by_key(cached, ["state"], "count", "births")
         names = spark.sql(
             "SELECT state, count(DISTINCT name) AS distinct_names "
@@ -257,3 +256,102 @@ def state_names_dedup_merge(spark: SparkSession, data_dir: str, target: str | No
     merge_by_key(spark, root, delivery, ["id"])
     merge_by_key(spark, root, delivery, ["id"])
     return read_current(spark, root)
+
+
+# ---- reference SQL (DuckDB dialect) stating the rows of the jobs above ----
+
+TOP_FEMALE_NAME_PER_STATE_SQL = """
+WITH q AS (
+  SELECT state, name, count FROM state_names
+  WHERE year = 1945 AND gender = 'F' AND name IS NOT NULL AND state IS NOT NULL AND count IS NOT NULL),
+m AS (SELECT state, max(count) AS top FROM q GROUP BY state)
+SELECT DISTINCT q.state, q.name, q.count FROM q JOIN m ON q.state = m.state AND q.count = m.top
+ORDER BY q.state DESC, q.name
+"""
+
+NAMES_UNION_ALL_SQL = """
+SELECT 'state' AS source, name, year, gender, count FROM state_names
+UNION ALL
+SELECT 'national' AS source, name, year, gender, count FROM national_names
+"""
+
+MALE_NAMES_BY_NAME_YEAR_SQL = """
+SELECT name, year, count FROM national_names WHERE gender = 'M'
+ORDER BY name NULLS FIRST, year NULLS FIRST
+"""
+
+NATIONAL_BIRTHS_BY_YEAR_SQL = """
+SELECT year, CAST(sum(count) AS BIGINT) AS births FROM national_names GROUP BY year ORDER BY year NULLS FIRST
+"""
+
+DISTINCT_MALE_NAMES_SQL = """
+SELECT DISTINCT name FROM state_names WHERE gender = 'M' ORDER BY name NULLS FIRST
+"""
+
+STATE_SHARE_OF_NATIONAL_BIRTHS_SQL = """
+WITH s AS (
+  SELECT year, CAST(sum(count) AS BIGINT) AS state_births
+  FROM (SELECT DISTINCT id, year, count FROM state_names WHERE state = 'NY' AND year IS NOT NULL)
+  GROUP BY year),
+n AS (
+  SELECT year, CAST(sum(count) AS BIGINT) AS national_births
+  FROM national_names WHERE year IS NOT NULL GROUP BY year)
+SELECT s.year,
+       CASE WHEN n.national_births = 0 THEN NULL
+            ELSE CAST(s.state_births AS DOUBLE) / n.national_births END AS proportion,
+       s.state_births, n.national_births
+FROM s JOIN n ON s.year = n.year ORDER BY s.year
+"""
+
+FEMALE_NAME_TOTALS_SQL = """
+SELECT name, CAST(sum(count) AS BIGINT) AS total
+FROM (SELECT DISTINCT id, name, count FROM state_names WHERE gender = 'F')
+GROUP BY name
+"""
+
+WAR_YEAR_FLAGS_SQL = """
+SELECT DISTINCT year,
+       coalesce(year BETWEEN 1939 AND 1945, false) AS is_ww2,
+       coalesce(year BETWEEN 1914 AND 1918, false) AS is_ww1
+FROM state_names ORDER BY year DESC
+"""
+
+MALE_NAMES_IN_WAR_YEARS_SQL = """
+SELECT DISTINCT name FROM state_names
+WHERE gender = 'M' AND year BETWEEN 1939 AND 1945 AND name IS NOT NULL
+ORDER BY name DESC
+"""
+
+MAX_NAME_BY_YEAR_SQL = """
+SELECT year, max(name) AS max_name FROM state_names GROUP BY year ORDER BY year NULLS FIRST
+"""
+
+LONGEST_NAME_BY_YEAR_SQL = """
+WITH r AS (
+  SELECT year, name, row_number() OVER (PARTITION BY year ORDER BY length(name) DESC, name) AS rn
+  FROM state_names WHERE name IS NOT NULL),
+y AS (SELECT DISTINCT year FROM state_names)
+SELECT y.year, coalesce(r.name, '') AS longest_name
+FROM y LEFT JOIN r ON y.year IS NOT DISTINCT FROM r.year AND r.rn = 1
+ORDER BY y.year NULLS FIRST
+"""
+
+FEMALE_COUNTS_SORTED_1945_SQL = """
+SELECT name, state, count FROM state_names WHERE year = 1945 AND gender = 'F'
+ORDER BY state DESC, count DESC NULLS LAST
+"""
+
+STATE_SKEW_PROFILE_SQL = """
+SELECT state, count(*) AS n_rows, count(*) / (SELECT count(*) FROM state_names) AS share
+FROM state_names GROUP BY state ORDER BY n_rows DESC, state
+"""
+
+CACHED_STATE_NAMES_REUSE_SQL = """
+SELECT state, CAST(sum(count) AS BIGINT) AS births, count(DISTINCT name) AS distinct_names
+FROM (SELECT DISTINCT id, name, state, count FROM state_names WHERE year = 2014)
+GROUP BY state
+"""
+
+STATE_NAMES_ROWS_SQL = "SELECT id, name, year, gender, state, count FROM state_names"
+
+STATE_NAMES_ONE_PER_ID_SQL = "SELECT DISTINCT id, name, year, gender, state, count FROM state_names"

@@ -49,16 +49,19 @@ def start_totals(
 ) -> StreamingQuery:
     """Start the running-totals query and return its handle.
 
-    ``where`` filters rows after de-duplication.  The caller decides how long
+    ``where`` filters rows before de-duplication (copies of a delivery are
+    identical, so they pass or fail together), which keeps the state to the
+    rows that matter.  The caller decides how long
     it runs: ``processAllAvailable()`` then ``stop()`` for a catch-up run,
     or ``awaitTermination()`` for a service.
     """
     reader = spark.readStream.schema(job.schema).option("recursiveFileLookup", "true")
     if job.max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", job.max_files_per_batch)
-    rows = reader.parquet(job.source_dir).dropDuplicates(list(dedup_keys))
+    rows = reader.parquet(job.source_dir)
     if where is not None:
         rows = rows.where(where)
+    rows = rows.dropDuplicates(list(dedup_keys))
     totals = rows.groupBy(*group_keys).agg(*aggregates)
     output = job.output_path
 
