@@ -14,6 +14,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
@@ -37,7 +38,7 @@ def longest_of(values: pd.Series) -> str:
     return best
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _longest_udaf(values: pd.Series) -> str:
     return longest_of(values)
 

@@ -190,12 +190,12 @@ def passenger_name_hashed_tf(spark: SparkSession, data_dir: str, num_features: i
 
 
 def passenger_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and nulls per column of the raw passenger table, counted by a
-    pass-through pipeline step while the rows flow through it once."""
+    """Rows and nulls per column of the raw passenger table, recorded by a
+    pass-through pipeline step that hands the rows on unchanged."""
     prepare_session(spark)
     raw = read_table(spark, data_dir, "passengers")
     stage = ProfileRows(label="passengers")
-    stage.transform(raw).write.format("noop").mode("overwrite").save()
+    stage.transform(raw)
     profile = stage.last_profile()
     rows = [(c, int(profile[c][0]), int(profile[c][1])) for c in raw.columns]
     return spark.createDataFrame(rows, "column_name string, n_rows bigint, n_null bigint")
