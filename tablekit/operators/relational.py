@@ -121,3 +121,11 @@ def parity(col: str | Column) -> Column:
     """0 for even, 1 for odd (negative odd values too); null stays null."""
     c = F.col(col) if isinstance(col, str) else col
     return F.pmod(c, F.lit(2)).cast("int")
+
+
+def sql_over_views(spark, sql: str, **tables: DataFrame) -> DataFrame:
+    """Register each keyword argument as a temporary view under its name and
+    run ``sql`` over them (derived tables and subqueries included)."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)

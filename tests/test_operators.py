@@ -219,3 +219,22 @@ def test_unknown_column_is_an_analysis_error(spark):
     df = spark.createDataFrame([(1,)], "a int")
     with pytest.raises(AnalysisException):
         df.select("b").collect()
+
+
+def test_map_records_equals_expressions(spark):
+    import pandas as pd
+
+    from tablekit.functions.records import map_records
+    from tablekit.operators.relational import sql_over_views
+
+    df = spark.createDataFrame([("Ann", "F", 5), ("Bo", "M", 7), ("Cy", "F", None), ("Ann", "F", 2)],
+                               "name string, gender string, count int")
+
+    def females(batch: pd.DataFrame) -> pd.DataFrame:
+        kept = batch[batch["gender"] == "F"]
+        return pd.DataFrame({"name": kept["name"], "count": kept["count"].astype("Int64")})
+
+    mapped = map_records(df, females, "name string, count bigint").groupBy("name").agg(F.sum("count").alias("t"))
+    via_sql = sql_over_views(spark, "SELECT name, sum(count) AS t FROM names_v WHERE gender = 'F' GROUP BY name",
+                             names_v=df)
+    assert rows(mapped) == rows(via_sql) == [("Ann", 7), ("Cy", None)]
