@@ -160,6 +160,22 @@ def route_commits_by_parity(spark: SparkSession, data_dir: str, path: str | None
     return out.select("commit_id", "author", "skill", "lines", F.col("bucket").cast("int"))
 
 
+def commit_author_normalisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commits whose author matches no profile handle exactly but matches one
+    after trimming blanks and folding case: per (author, handle), the number
+    of such commits.  Sizes what exact matching leaves unjoined.
+
+    Both sides are keyed by the folded text; profiles matching exactly are
+    removed with an anti join, so only the misses travel to the second join.
+    """
+    unique = _unique_commits(spark, data_dir).select("commit_id", "author")
+    devs = _developers(spark, data_dir).select("handle")
+    missed = unique.join(devs.withColumnRenamed("handle", "author"), "author", "left_anti")
+    keyed = missed.withColumn("_key", F.lower(F.trim("author")))
+    handles = devs.withColumn("_key", F.lower(F.trim("handle")))
+    return keyed.join(handles, "_key").groupBy("author", "handle").agg(F.count(F.lit(1)).alias("commits"))
+
+
 # ---- reference SQL (DuckDB dialect) ----
 
 COMMIT_LINES_BY_AUTHOR_SQL = """
@@ -240,3 +256,11 @@ PROFILE_PAIRS_SQL = "SELECT handle AS key, coalesce(language, '') AS value FROM
 COMMITS_WITH_PARITY_BUCKET_SQL = """
 SELECT commit_id, author, skill, lines, CAST(((lines % 2) + 2) % 2 AS INTEGER) AS bucket FROM commits
 """
+
+COMMIT_AUTHOR_NORMALISATION_SQL = """
+WITH c AS (SELECT DISTINCT commit_id, author FROM commits),
+missed AS (SELECT * FROM c WHERE author NOT IN (SELECT handle FROM developers))
+SELECT m.author, d.handle, count(*) AS commits
+FROM missed m JOIN developers d ON lower(trim(m.author)) = lower(trim(d.handle))
+GROUP BY m.author, d.handle
+"""

@@ -8,7 +8,7 @@ compared exactly as given: case, spaces and script make different values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -258,6 +258,22 @@ def state_names_dedup_merge(spark: SparkSession, data_dir: str, target: str | No
     return read_current(spark, root)
 
 
+def top_names_by_decade(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` most registered names of each decade across the country,
+    with their births and rank (ties share a rank, so a decade may list more
+    than ``k`` names).  Births are summed per (decade, name) first, so the
+    ranking window only sees one row per name and decade, and the group
+    limit trims each task's candidates before the shuffle."""
+    rows = _national_names(spark, data_dir).where(F.col("year").isNotNull() & F.col("name").isNotNull())
+    per_name = rows.groupBy(
+        (F.floor(F.col("year") / 10) * 10).cast("int").alias("decade"), "name"
+    ).agg(F.sum(F.col("count").cast("bigint")).alias("births")).where(F.col("births").isNotNull())
+    ranked = per_name.withColumn(
+        "rank", F.rank().over(Window.partitionBy("decade").orderBy(F.col("births").desc()))
+    ).where(F.col("rank") <= k)
+    return ranked.select("decade", "name", "births", F.col("rank").cast("int")).orderBy("decade", "rank", "name")
+
+
 # ---- reference SQL (DuckDB dialect) stating the rows of the jobs above ----
 
 TOP_FEMALE_NAME_PER_STATE_SQL = """
@@ -355,3 +371,12 @@ GROUP BY state
 STATE_NAMES_ROWS_SQL = "SELECT id, name, year, gender, state, count FROM state_names"
 
 STATE_NAMES_ONE_PER_ID_SQL = "SELECT DISTINCT id, name, year, gender, state, count FROM state_names"
+
+TOP_NAMES_BY_DECADE_SQL = """
+WITH d AS (
+  SELECT CAST(floor(year / 10) * 10 AS INTEGER) AS decade, name, CAST(sum(count) AS BIGINT) AS births
+  FROM national_names WHERE year IS NOT NULL AND name IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT decade, name, births, CAST(rank() OVER (PARTITION BY decade ORDER BY births DESC) AS INTEGER) AS rank
+      FROM d WHERE births IS NOT NULL)
+SELECT decade, name, births, rank FROM r WHERE rank <= 10 ORDER BY decade, rank, name
+"""
