@@ -75,11 +75,9 @@ def drop_outliers(df: DataFrame, col: str, k: float = 3.0) -> DataFrame:
     Spark runs as a scalar subquery, and the filter then streams over the
     table.  A constant column keeps no rows.
     """
-    stats = df.agg(F.avg(col).alias("m"), F.stddev_pop(col).alias("s"))
-    m = stats.select("m").scalar()
-    s = stats.select("s").scalar()
+    stats = df.agg(F.struct(F.avg(col).alias("m"), F.stddev_pop(col).alias("s"))).scalar()
     x = F.col(col)
-    return df.where(x.isNotNull() & (F.abs(x - m) < F.lit(k) * s))
+    return df.where(x.isNotNull() & (F.abs(x - stats["m"]) < F.lit(k) * stats["s"]))
 
 
 def product_of(df: DataFrame, col: str, name: str = "product") -> DataFrame:

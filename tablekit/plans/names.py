@@ -19,7 +19,7 @@ from tablekit.operators.cleaning import conform_schema, drop_copies
 from tablekit.operators.layout import cached_table, compact_table, key_skew_profile, rebalance_table
 from tablekit.operators.merge import merge_by_key, read_current
 from tablekit.operators.relational import share_of_total, top_per_group
-from tablekit.runtime import fresh_path, prepare_session
+from tablekit.runtime import fresh_path, prepare_session, shared_root
 from tablekit.tables import read_table
 
 NAME_COLUMNS = ("name", "year", "gender", "count")
@@ -224,6 +224,7 @@ def cached_state_names_reuse(spark: SparkSession, data_dir: str, year: int = 201
     is released, so it is not recomputed from the source afterwards.
     Columns: state, births, distinct_names.
     """
+    shared_root(spark)
     rows = _state_names(spark, data_dir).where(F.col("year") == year).select("id", "name", "state", "count")
     with cached_table(drop_copies(rows), "state_names_of_year") as cached:
         births = agg.sum_by_key(cached, ["state"], "count", "births")

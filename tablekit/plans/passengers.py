@@ -38,7 +38,7 @@ from tablekit.learn.pipelines import tabular_pipeline
 from tablekit.learn.stages import ProfileRows
 from tablekit.operators.cleaning import drop_incomplete, fill_defaults
 from tablekit.plans.report import JobResult
-from tablekit.runtime import fresh_path, prepare_session
+from tablekit.runtime import fresh_path, prepare_session, shared_root
 from tablekit.tables import read_table
 
 NUMERIC = ["pclass", "sibsp", "parch", "age", "fare"]
@@ -274,6 +274,7 @@ def passenger_tree_mean_impute(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- held-out pipelines --------------------------------------------------------
 
 def _holdout(spark: SparkSession, data_dir: str, tp, extra_cols=()) -> JobResult:
+    shared_root(spark)
     frame = split_passengers(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = tp.pipeline.fit(_training(frame))

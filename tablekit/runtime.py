@@ -30,20 +30,24 @@ def prepare_session(spark: SparkSession) -> SparkSession:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for job outputs and lineage cuts.
 
-    Read from ``spark.checkpoint.dir`` or the context's checkpoint folder.  If
-    neither is set, a fresh local folder is created once per context and
-    registered as the checkpoint folder, which is only suitable for local runs.
+    Read from ``spark.checkpoint.dir`` (and registered as the context's
+    checkpoint folder if it is not yet), else the context's checkpoint
+    folder.  If neither is set, a fresh local folder is created once per
+    context and registered, which is only suitable for local runs.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
     if configured:
+        if not current:
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    key = id(spark.sparkContext)
+    key = id(sc)
     if key not in _LOCAL_ROOTS:
         _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="tablekit-")
-        spark.sparkContext.setCheckpointDir(_LOCAL_ROOTS[key])
+        sc.setCheckpointDir(_LOCAL_ROOTS[key])
     return _LOCAL_ROOTS[key]
 
 
