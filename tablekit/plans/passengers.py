@@ -436,7 +436,10 @@ def run_passenger_cross_validation(
         report = accuracy_report(scored)
         path = path or fresh_path(spark, "passenger_cv_best")
         model.bestModel.write().save(path)
-        report.update(saved_to=path, best=rows[best][:2])
+        again = PipelineModel.load(path).transform(_test(frame)).select(
+            "passenger_id", F.col("prediction").alias("again"))
+        differing = scored.join(again, "passenger_id").where(F.col("prediction") != F.col("again")).count()
+        report.update(saved_to=path, best=rows[best][:2], reloaded_differences=differing)
     finally:
         frame.unpersist()
     out = spark.createDataFrame(rows, "num_features int, k int, mean_accuracy double, chosen boolean")

@@ -213,3 +213,31 @@ def test_battle_tree_auc(spark, sf001):
     assert r.report["auc"] > 0.5 and r.report["training_seconds"] > 0
     rows = spark.read.parquet(f"{sf001}/battle_points.parquet").dropna(subset=["_c1", "_c2"]).count()
     assert r.frame.count() == rows
+
+
+def test_longest_name_sql_aggregate_matches_job(spark, sf001):
+    from tablekit.plans import names
+    job = sorted(tuple(r) for r in names.longest_name_by_year(spark, sf001).collect())
+    spark.read.parquet(f"{sf001}/state_names.parquet").createOrReplaceTempView("state_names_sql_test")
+    via_sql = spark.sql(
+        f"SELECT year, {names.LONGEST_NAME_FUNCTION}(name) AS longest_name FROM state_names_sql_test GROUP BY year"
+    ).collect()
+    assert sorted(tuple(r) for r in via_sql) == job
+
+
+def test_random_forest_is_repeatable(spark, data_root):
+    small = f"{data_root}/sf0.001"
+    a = passengers.run_passenger_random_forest(spark, small)
+    b = passengers.run_passenger_random_forest(spark, small)
+    assert sorted(tuple(r) for r in a.frame.collect()) == sorted(tuple(r) for r in b.frame.collect())
+    _beats_majority(a, "test_majority_share")
+
+
+def test_cross_validation_chooses_the_best_setting(spark, data_root):
+    r = passengers.run_passenger_cross_validation(spark, f"{data_root}/sf0.001")
+    rows = r.frame.collect()
+    assert sorted((x["num_features"], x["k"]) for x in rows) == [(100, 10), (100, 100), (1000, 10), (1000, 100)]
+    chosen = [x for x in rows if x["chosen"]]
+    assert len(chosen) == 1
+    assert chosen[0]["mean_accuracy"] == max(x["mean_accuracy"] for x in rows)
+    assert r.report["reloaded_differences"] == 0
