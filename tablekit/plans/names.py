@@ -62,12 +62,15 @@ def names_union_all(spark: SparkSession, data_dir: str) -> DataFrame:
 def male_names_by_name_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Male national name counts, globally sorted by name then year (nulls
     first).  Spark samples the sort keys and range-partitions the rows, so
-    the sort is spread over all tasks."""
+    the sort is spread over all tasks; trailing tie-breakers (count, then a
+    per-row id) let rows sharing a (name, year) pair split across ranges
+    instead of piling into one task."""
     return (
         _national_names(spark, data_dir)
         .where(F.col("gender") == "M")
-        .select("name", "year", "count")
-        .orderBy(F.col("name").asc_nulls_first(), F.col("year").asc_nulls_first())
+        .select("name", "year", "count", F.monotonically_increasing_id().alias("_row"))
+        .orderBy(F.col("name").asc_nulls_first(), F.col("year").asc_nulls_first(), "count", "_row")
+        .drop("_row")
     )
 
 
@@ -196,12 +199,14 @@ def approx_median_count_by_year(spark: SparkSession, data_dir: str) -> DataFrame
 
 def female_counts_sorted_1945(spark: SparkSession, data_dir: str, year: int = 1945) -> DataFrame:
     """One year's female name rows sorted by state, then count, both
-    descending (null counts last)."""
+    descending (null counts last).  Name and a per-row id break ties, so a
+    state whose rows share one count still spreads over several ranges."""
     return (
         _state_names(spark, data_dir)
         .where((F.col("year") == year) & (F.col("gender") == "F"))
-        .select("name", "state", "count")
-        .orderBy(F.col("state").desc(), F.col("count").desc_nulls_last())
+        .select("name", "state", "count", F.monotonically_increasing_id().alias("_row"))
+        .orderBy(F.col("state").desc(), F.col("count").desc_nulls_last(), "name", "_row")
+        .drop("_row")
     )
 
 
