@@ -31,7 +31,8 @@ from pyspark.sql import functions as F
 from tablekit.functions.sql_functions import mismatch_flag
 from tablekit.learn.evaluation import accuracy_report, majority_share
 from tablekit.learn.features import (
-    TEST, TITLE_WORDS, TRAINING, hashed_tf_stage, key_fold, key_split, name_token_stages, passenger_frame,
+    TEST, TITLE_WORDS, TRAINING, fitting_layout, hashed_tf_stage, key_fold, key_split, name_token_stages,
+    passenger_frame,
     sparse_parts,
 )
 from tablekit.learn.pipelines import tabular_pipeline
@@ -50,9 +51,10 @@ SEED = 12345
 # ---- inputs -----------------------------------------------------------------
 
 def passengers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed row per passenger (see ``passenger_frame``)."""
+    """One typed row per passenger (see ``passenger_frame``), laid out by
+    passenger id for model fitting (see ``fitting_layout``)."""
     prepare_session(spark)
-    return passenger_frame(read_table(spark, data_dir, "passengers"))
+    return fitting_layout(passenger_frame(read_table(spark, data_dir, "passengers")), "passenger_id")
 
 
 def split_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
