@@ -241,3 +241,14 @@ def test_cross_validation_chooses_the_best_setting(spark, data_root):
     assert len(chosen) == 1
     assert chosen[0]["mean_accuracy"] == max(x["mean_accuracy"] for x in rows)
     assert r.report["reloaded_differences"] == 0
+
+
+def test_edible_jobs_keep_every_row_with_missing_traits(spark, odd):
+    total = spark.read.parquet(f"{odd}/edible_animals.parquet").count()
+    for run in (animals.run_edible_tree, animals.run_edible_svm_auc):
+        r = run(spark, odd)
+        rows = r.frame.collect()
+        assert len(rows) == total
+        assert all(x["prediction"] in (0.0, 1.0) for x in rows)
+        flags = [x["flag"] for x in rows]
+        assert flags == sorted(flags, reverse=True)
