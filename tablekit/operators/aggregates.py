@@ -92,18 +92,19 @@ def approx_distinct_by_key(
     """Estimated distinct non-null values of ``col`` per key (HyperLogLog++).
 
     Each task keeps one fixed-size sketch per key, so memory does not grow
-    with the group.  Small groups must be exact: the sketch of a group below
-    ``exact_up_to`` values is replaced by the exact count, which needs a
-    bounded set of at most ``exact_up_to + 1`` distinct values per key.
+    with the group.  Small groups are counted exactly: a group whose
+    estimate is at most 1.5 x ``exact_up_to`` gets its exact count instead,
+    from a distinct step over those small groups only.  A key whose values
+    are all null has 0.
     """
     x = F.col(col)
-    grouped = df.where(x.isNotNull()).groupBy(*keys).agg(
-        F.approx_count_distinct(x, rsd).alias("_approx"),
-    )
+    # Every key is kept, including one whose values are all null (count 0).
+    grouped = df.groupBy(*keys).agg(F.approx_count_distinct(x, rsd).alias("_approx"))
     # Exact count for small groups: distinct (key, value) pairs, then count.
     # Only groups whose estimate is small need it; the semi-join keeps the
     # distinct step confined to them.
-    small = grouped.where(F.col("_approx") <= int(exact_up_to * 1.5)).select(*keys)
+    is_small = F.col("_approx") <= int(exact_up_to * 1.5)
+    small = grouped.where(is_small).select(*keys)
     exact = (
         df.where(x.isNotNull())
         .join(small, list(keys), "left_semi")
@@ -113,9 +114,7 @@ def approx_distinct_by_key(
         .agg(F.count(F.lit(1)).alias("_exact"))
     )
     out = grouped.join(exact, list(keys), "left")
-    value = F.when(F.col("_exact").isNotNull() & (F.col("_exact") <= exact_up_to), F.col("_exact")).otherwise(
-        F.col("_approx")
-    )
+    value = F.when(is_small, F.coalesce(F.col("_exact"), F.lit(0))).otherwise(F.col("_approx"))
     return out.select(*keys, value.cast("bigint").alias(name))
 
 
