@@ -460,6 +460,19 @@ def time_it(fn, *args):
     return out, time.perf_counter() - start
 
 
+def passenger_survival_by_class_and_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passengers, survivors and survival rate per (class, sex), over every
+    distinct passenger; null class or sex form their own groups.  The
+    descriptive baseline the classifiers are judged against."""
+    prepare_session(spark)
+    p = passenger_frame(read_table(spark, data_dir, "passengers"))
+    return p.groupBy(F.col("pclass").cast("int").alias("pclass"), "sex").agg(
+        F.count(F.lit(1)).alias("passengers"),
+        F.sum(F.col("label")).cast("bigint").alias("survivors"),
+        F.avg(F.col("label")).alias("survival_rate"),
+    )
+
+
 # ---- reference SQL (DuckDB dialect) ----
 
 TYPED_PASSENGERS_SQL = r"""
@@ -590,3 +603,10 @@ SELECT passenger_id, name, label, prediction,
 FROM ({_RULE_SQL})
 ORDER BY flag DESC, passenger_id
 """
+
+PASSENGER_SURVIVAL_BY_CLASS_AND_SEX_SQL = f"""
+SELECT CAST(pclass AS INTEGER) AS pclass, sex, count(*) AS passengers, CAST(sum(label) AS BIGINT) AS survivors,
+       avg(label) AS survival_rate
+FROM ({TYPED_PASSENGERS_SQL})
+GROUP BY 1, 2
+"""
