@@ -12,8 +12,6 @@ figures.
 
 from __future__ import annotations
 
-import time
-
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
@@ -453,17 +451,10 @@ def passenger_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_passenger_cross_validation(spark, data_dir).logged("passenger_cross_validation")
 
 
-def time_it(fn, *args):
-    """Run ``fn`` and return (result, seconds)."""
-    start = time.perf_counter()
-    out = fn(*args)
-    return out, time.perf_counter() - start
-
-
 def passenger_survival_by_class_and_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passengers, survivors and survival rate per (class, sex), over every
     distinct passenger; null class or sex form their own groups.  The
-    descriptive baseline the classifiers are judged against."""
+    descriptive baseline the classifiers are compared with."""
     prepare_session(spark)
     p = passenger_frame(read_table(spark, data_dir, "passengers"))
     return p.groupBy(F.col("pclass").cast("int").alias("pclass"), "sex").agg(
@@ -472,7 +463,6 @@ def passenger_survival_by_class_and_sex(spark: SparkSession, data_dir: str) -> D
         F.avg(F.col("label")).alias("survival_rate"),
     )
 
-
 # ---- reference SQL (DuckDB dialect) ----
 
 TYPED_PASSENGERS_SQL = r"""
