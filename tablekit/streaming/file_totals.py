@@ -46,14 +46,20 @@ def start_totals(
     group_keys: Sequence[str],
     aggregates: Sequence[Column],
     where: Column | None = None,
+    available_now: bool = False,
 ) -> StreamingQuery:
     """Start the running-totals query and return its handle.
 
+    With ``available_now`` the query processes every file present at start
+    (in batches of ``max_files_per_batch``) and then stops by itself, the
+    form for scheduled catch-up runs; otherwise it keeps running.
+
     ``where`` filters rows before de-duplication (copies of a delivery are
     identical, so they pass or fail together), which keeps the state to the
     rows that matter.  The caller decides how long
     it runs: ``processAllAvailable()`` then ``stop()`` for a catch-up run,
-    or ``awaitTermination()`` for a service.
+    or ``awaitTermination()`` for a service.  ``run_until_caught_up`` runs
+    one catch-up pass.
     """
     reader = spark.readStream.schema(job.schema).option("recursiveFileLookup", "true")
     if job.max_files_per_batch:
@@ -68,12 +74,14 @@ def start_totals(
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(output)
 
-    return (
+    writer = (
         totals.writeStream.outputMode("complete")
         .foreachBatch(publish)
         .option("checkpointLocation", job.checkpoint_path)
-        .start()
     )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def run_until_caught_up(
@@ -85,8 +93,8 @@ def run_until_caught_up(
     where: Column | None = None,
 ) -> None:
     """Process every file present now, then stop."""
-    q = start_totals(spark, job, dedup_keys, group_keys, aggregates, where)
+    q = start_totals(spark, job, dedup_keys, group_keys, aggregates, where, available_now=True)
     try:
-        q.processAllAvailable()
+        q.awaitTermination()
     finally:
         q.stop()
