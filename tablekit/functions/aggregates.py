@@ -11,6 +11,8 @@ in SQL first and apply it again per key (see ``LONGEST_BY_KEY_SALTED_SQL``).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -38,14 +40,26 @@ def longest_of(values: pd.Series) -> str:
     return best
 
 
-@pandas_udf(T.StringType())
-def _longest_udaf(values: pd.Series) -> str:
-    return longest_of(values)
+def register_aggregate(
+    spark: SparkSession, name: str, fn: Callable[[pd.Series], object], return_type: T.DataType
+) -> None:
+    """Make ``fn`` (a pandas Series of one group's values -> one value)
+    callable by ``name`` as an aggregate in SQL ``GROUP BY`` queries.
+
+    It runs as a grouped pandas aggregate: each group's values arrive in one
+    task as one Arrow batch, so keep groups bounded (or pre-aggregate by a
+    salt, as in ``LONGEST_BY_KEY_SALTED_SQL``) when ``fn`` can be merged.
+    """
+    spark.udf.register(name, pandas_udf(fn, return_type))
 
 
 def register_longest_string(spark: SparkSession, name: str = "longest_string") -> None:
     """Register the longest-string aggregate for SQL ``GROUP BY`` queries."""
-    spark.udf.register(name, _longest_udaf)
+    register_aggregate(spark, name, _longest_series, T.StringType())
+
+
+def _longest_series(values: pd.Series) -> str:
+    return longest_of(values)
 
 
 # Two-level form for very large groups: the inner level runs per (key, salt)

@@ -72,15 +72,29 @@ def cached_table(
     df: DataFrame,
     name: str | None = None,
     level: StorageLevel = StorageLevel.MEMORY_AND_DISK,
+    use_sql: bool = False,
 ) -> Iterator[DataFrame]:
     """Keep ``df`` materialised (memory, spilling to disk) while the block
     runs, optionally as a temporary view ``name`` for SQL, then release it.
 
     The first action fills the cache; later queries over ``df`` or the view
-    read the cached columns instead of rescanning the source.
+    read the cached columns instead of rescanning the source.  With
+    ``use_sql`` the view is cached and released by ``CACHE TABLE`` /
+    ``UNCACHE TABLE`` statements (eagerly filled), as a SQL user would.
     """
-    cached = df.persist(level)
     spark: SparkSession = df.sparkSession
+    if use_sql:
+        if not name:
+            raise ValueError("use_sql needs a view name")
+        df.createOrReplaceTempView(name)
+        spark.sql(f"CACHE TABLE `{name}`")
+        try:
+            yield spark.table(name)
+        finally:
+            spark.sql(f"UNCACHE TABLE IF EXISTS `{name}`")
+            spark.catalog.dropTempView(name)
+        return
+    cached = df.persist(level)
     if name:
         cached.createOrReplaceTempView(name)
     try:

@@ -241,3 +241,28 @@ def test_map_records_equals_expressions(spark):
     via_sql = sql_over_views(spark, "SELECT name, sum(count) AS t FROM names_v WHERE gender = 'F' GROUP BY name",
                              names_v=df)
     assert rows(mapped) == rows(via_sql) == [("Ann", 7), ("Cy", None)]
+
+
+def test_cached_table_by_sql_statements(spark, sf001):
+    from tablekit.operators.layout import cached_table
+    df = spark.read.parquet(f"{sf001}/state_names.parquet").where("year = 1945")
+    with cached_table(df, "names_1945_sql", use_sql=True) as t:
+        assert spark.catalog.isCached("names_1945_sql")
+        assert t.count() == df.count()
+    assert "names_1945_sql" not in [x.name for x in spark.catalog.listTables()]
+
+
+def test_register_aggregate_any_series_function(spark):
+    import pandas as pd
+
+    from tablekit.functions.aggregates import register_aggregate
+    from pyspark.sql import types as T
+
+    def spread(values: pd.Series) -> float:
+        v = values.dropna()
+        return float(v.max() - v.min()) if len(v) else None
+
+    register_aggregate(spark, "spread_test", spread, T.DoubleType())
+    spark.createDataFrame([(1, 3.0), (1, 7.5), (2, None), (2, 1.0)], "k int, v double").createOrReplaceTempView("spread_v")
+    got = {r[0]: r[1] for r in spark.sql("SELECT k, spread_test(v) FROM spread_v GROUP BY k").collect()}
+    assert got == {1: 4.5, 2: 0.0}
