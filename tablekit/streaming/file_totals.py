@@ -56,10 +56,8 @@ def start_totals(
 
     ``where`` filters rows before de-duplication (copies of a delivery are
     identical, so they pass or fail together), which keeps the state to the
-    rows that matter.  The caller decides how long
-    it runs: ``processAllAvailable()`` then ``stop()`` for a catch-up run,
-    or ``awaitTermination()`` for a service.  ``run_until_caught_up`` runs
-    one catch-up pass.
+    rows that matter.  A continuously running query serves as a service
+    (``awaitTermination()``); ``run_until_caught_up`` runs one catch-up pass.
     """
     reader = spark.readStream.schema(job.schema).option("recursiveFileLookup", "true")
     if job.max_files_per_batch:
