@@ -280,6 +280,24 @@ def top_names_by_decade(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     return ranked.select("decade", "name", "births", F.col("rank").cast("int")).orderBy("decade", "rank", "name")
 
 
+def national_gender_balance_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Female and male births per year across the country and the female
+    share of them.  Gender is read after trimming spaces and upper-casing,
+    so delivered variants such as ``f`` and ``F `` count as ``F``; other
+    values are left out.  One grouped pass with conditional sums."""
+    rows = _national_names(spark, data_dir).where(F.col("year").isNotNull())
+    g = F.upper(F.trim(F.col("gender")))
+    c = F.col("count").cast("bigint")
+    out = rows.groupBy("year").agg(
+        F.sum(F.when(g == "F", c)).alias("female_births"),
+        F.sum(F.when(g == "M", c)).alias("male_births"),
+    )
+    both = F.coalesce(F.col("female_births"), F.lit(0)) + F.coalesce(F.col("male_births"), F.lit(0))
+    return out.withColumn(
+        "female_share", F.try_divide(F.coalesce(F.col("female_births"), F.lit(0)).cast("double"), both)
+    ).orderBy("year")
+
+
 # ---- reference SQL (DuckDB dialect) stating the rows of the jobs above ----
 
 TOP_FEMALE_NAME_PER_STATE_SQL = """
@@ -386,3 +404,16 @@ r AS (SELECT decade, name, births, CAST(rank() OVER (PARTITION BY decade ORDER B
       FROM d WHERE births IS NOT NULL)
 SELECT decade, name, births, rank FROM r WHERE rank <= 10 ORDER BY decade, rank, name
 """
+
+NATIONAL_GENDER_BALANCE_BY_YEAR_SQL = """
+WITH t AS (
+  SELECT year,
+         CAST(sum(CASE WHEN upper(trim(gender)) = 'F' THEN count END) AS BIGINT) AS female_births,
+         CAST(sum(CASE WHEN upper(trim(gender)) = 'M' THEN count END) AS BIGINT) AS male_births
+  FROM national_names WHERE year IS NOT NULL GROUP BY year)
+SELECT year, female_births, male_births,
+       CASE WHEN coalesce(female_births, 0) + coalesce(male_births, 0) = 0 THEN NULL
+            ELSE CAST(coalesce(female_births, 0) AS DOUBLE) / (coalesce(female_births, 0) + coalesce(male_births, 0))
+       END AS female_share
+FROM t ORDER BY year
+"""
