@@ -25,8 +25,12 @@ def _commits(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "commits")
 
 
-def _unique_commits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return drop_copies(_commits(spark, data_dir))
+def _unique_commits(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
+    """One row per commit, with ``commit_id`` and the requested columns.
+
+    Copies of a commit are identical, so projecting before removing them is
+    exact, and only the needed columns are hashed and shuffled."""
+    return drop_copies(_commits(spark, data_dir).select("commit_id", *cols))
 
 
 def _developers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +40,7 @@ def _developers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def commit_lines_by_author(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total changed lines per author (64-bit, negatives included)."""
-    return agg.sum_by_key(_unique_commits(spark, data_dir), ["author"], "lines", "total_lines")
+    return agg.sum_by_key(_unique_commits(spark, data_dir, "author", "lines"), ["author"], "lines", "total_lines")
 
 
 def commit_lines_list_by_author(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +49,8 @@ def commit_lines_list_by_author(spark: SparkSession, data_dir: str) -> DataFrame
     The list of an author is built in one task by nature; its size is the
     author's commit count.
     """
-    return _unique_commits(spark, data_dir).groupBy("author").agg(sorted_values("lines").alias("lines_list"))
+    rows = _unique_commits(spark, data_dir, "author", "lines")
+    return rows.groupBy("author").agg(sorted_values("lines").alias("lines_list"))
 
 
 def commits_with_language(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +59,7 @@ def commits_with_language(spark: SparkSession, data_dir: str) -> DataFrame:
     Spark's adaptive planner broadcasts the profiles when their measured size
     is small and otherwise shuffles both sides on the handle.
     """
-    commits = _unique_commits(spark, data_dir).select("commit_id", "author", "lines")
+    commits = _unique_commits(spark, data_dir, "author", "lines")
     devs = _developers(spark, data_dir).select(F.col("handle").alias("author"), "language")
     return commits.join(devs, "author", "inner").select("commit_id", "author", "language", "lines")
 
@@ -77,7 +82,7 @@ def commits_of_author(spark: SparkSession, data_dir: str, author: str | None = N
     """Every (language, lines) pair stored under one author, by default the
     author with the most commits."""
     if author is None:
-        author = most_active_author(_unique_commits(spark, data_dir))
+        author = most_active_author(_unique_commits(spark, data_dir, "author"))
     rows = commits_with_language(spark, data_dir)
     return rows.where(F.col("author") == F.lit(author)).select("commit_id", "language", "lines")
 
@@ -86,7 +91,7 @@ def commits_developers_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every handle in profiles or commits: its profile languages and its
     line counts, side by side; a missing side is an empty list."""
     out = cogroup(
-        _developers(spark, data_dir), _unique_commits(spark, data_dir),
+        _developers(spark, data_dir), _unique_commits(spark, data_dir, "author", "lines"),
         "handle", "author", "language", "lines",
         key_name="name", left_name="languages", right_name="lines_list",
     )
@@ -95,12 +100,13 @@ def commits_developers_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def largest_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commit with the largest change in magnitude, sign kept."""
-    return agg.largest_magnitude(_unique_commits(spark, data_dir), "author", "lines")
+    return agg.largest_magnitude(_unique_commits(spark, data_dir, "author", "lines"), "author", "lines")
 
 
 def largest_change_by_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per language, author and lines of the largest change in magnitude."""
-    return agg.largest_magnitude_by_key(_unique_commits(spark, data_dir), ["skill"], "author", "lines")
+    rows = _unique_commits(spark, data_dir, "skill", "author", "lines")
+    return agg.largest_magnitude_by_key(rows, ["skill"], "author", "lines")
 
 
 def commit_parity_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +174,7 @@ def commit_author_normalisation(spark: SparkSession, data_dir: str) -> DataFrame
     Both sides are keyed by the folded text; profiles matching exactly are
     removed with an anti join, so only the misses travel to the second join.
     """
-    unique = _unique_commits(spark, data_dir).select("commit_id", "author")
+    unique = _unique_commits(spark, data_dir, "author")
     devs = _developers(spark, data_dir).select("handle")
     missed = unique.join(devs.withColumnRenamed("handle", "author"), "author", "left_anti")
     keyed = missed.withColumn("_key", F.lower(F.trim("author")))
