@@ -32,3 +32,14 @@ def test_share_job_aggregates_before_joining(spark, sf001):
     p = plan(names.state_share_of_national_births(spark, sf001))
     assert "EqualTo(state,NY)" in p and "ReadSchema: struct<id:bigint,year:int,state:string,count:int>" in p
     assert p.index("HashAggregate") < p.index("Join") or "BroadcastHashJoin" in p
+
+
+def test_commit_copies_are_removed_over_needed_columns_only(spark, sf001):
+    p = plan(commits.commit_lines_by_author(spark, sf001))
+    assert "ReadSchema: struct<commit_id:bigint,author:string,lines:int>" in p
+    assert "skill" not in p
+
+
+def test_top_per_decade_limits_groups_before_shuffle(spark, sf001):
+    p = plan(names.top_names_by_decade(spark, sf001))
+    assert "WindowGroupLimit" in p
