@@ -9,12 +9,11 @@ registered.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
-
-_LOCAL_ROOTS: dict[int, str] = {}
+from pyspark.sql import DataFrame, SparkSession
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:
@@ -32,8 +31,8 @@ def shared_root(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir`` (and registered as the context's
     checkpoint folder if it is not yet), else the context's checkpoint
-    folder.  If neither is set, a fresh local folder is created once per
-    context and registered, which is only suitable for local runs.
+    folder.  With neither set, a local master gets a fresh local folder; any
+    other master raises, because its executors would not see such a folder.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
@@ -44,16 +43,29 @@ def shared_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if current:
         return current.rstrip("/")
-    key = id(sc)
-    if key not in _LOCAL_ROOTS:
-        _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="tablekit-")
-        sc.setCheckpointDir(_LOCAL_ROOTS[key])
-    return _LOCAL_ROOTS[key]
+    if not re.fullmatch(r"local(\[.*\])?", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="tablekit-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def fresh_path(spark: SparkSession, label: str) -> str:
-    """A new, not yet existing path under the shared root, unique per call."""
-    return f"{shared_root(spark)}/tablekit/{label}-{uuid.uuid4().hex}"
+    """A new, not yet existing path under the shared root, unique per call.
+    What is written there is scratch: it goes when the application ends."""
+    folder = f"{shared_root(spark)}/tablekit/{label}-{uuid.uuid4().hex}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(path)
+    fs.deleteOnExit(path)
+    return f"{folder}/data"
+
+
+def stored(frame: DataFrame, label: str) -> DataFrame:
+    """Write ``frame`` to the shared scratch folder and read it back: later
+    steps start from the written rows, whichever executors are lost."""
+    path = fresh_path(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def enable_legacy_charsets(spark: SparkSession) -> None:
