@@ -21,20 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablekit.llm.tokens import ChunkEncoder, slices
-
-#: Where byte-level vocabularies of this family cut a text into words.
-WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
-
-def byte_characters() -> dict[str, int]:
-    """The character that stands for each byte in a vocabulary file: printable
-    Latin-1 characters stand for themselves, the other bytes, in order, for the
-    characters from 256 on."""
-    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    other = iter(range(256, 512))
-    return {chr(b if b in printable else next(other)): b for b in range(256)}
-
+from tablekit.llm.tokens import WORDS, ChunkEncoder, byte_characters, slices
 
 class BytePairCodec:
     """Encoder and decoder for a byte-level vocabulary file in JSON.

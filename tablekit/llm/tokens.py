@@ -8,16 +8,32 @@ the ids of chunks it has met and asks the tokenizer only for new ones.
 
 from __future__ import annotations
 
+import json
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 
-import numpy as np
+import regex
 
 #: A space with other than white space on both sides.
 _BOUNDARY = re.compile(r"(?<=\S) (?=\S)")
 
 
+#: Where byte-level vocabularies of this family cut a text into words.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def byte_characters() -> dict[str, int]:
+    """The character that stands for each byte in a vocabulary file: printable
+    Latin-1 characters stand for themselves, the other bytes, in order, for the
+    characters from 256 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    other = iter(range(256, 512))
+    return {chr(b if b in printable else next(other)): b for b in range(256)}
+
+
 def default_tokenizer() -> str:
     """The byte-level vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -40,7 +56,7 @@ class ChunkEncoder:
     chunks stay in memory; which ones do affects speed only.
     """
 
-    def __init__(self, encode_new: Callable[[list[str]], list[bytes]], limit: int = 400_000):
+    def __init__(self, encode_new: Callable[[list[str]], list[bytes]], limit: int = 1_000_000):
         self._encode_new = encode_new
         self._limit = limit
         self._known: dict = {}
@@ -64,32 +80,41 @@ class ChunkEncoder:
 
 
 def library_encoder(tokenizer_file: str) -> ChunkEncoder:
-    """A ``ChunkEncoder`` over the tokenizers library and one of its files."""
+    """A ``ChunkEncoder`` over the tokenizers library and one of its files.
+
+    For byte-level files, new chunks are cut into words here and go straight to
+    the library's model, which takes half the time of a full call for each.
+    """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    plain = [(i, t.content) for i, t in tokenizer.get_added_tokens_decoder().items()
-             if t.special and not (t.lstrip or t.rstrip or t.single_word or " " in t.content)]
-
-    def ids(text: str) -> np.ndarray:
-        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
-
-    def encode_new(strings: list[str]) -> list[bytes]:
-        if not plain:
-            return [ids(s).tobytes() for s in strings]
-        # One call for all: a special token between two strings keeps them apart.
-        mark_id, mark = plain[0]
-        marked = [mark in s for s in strings]
-        joined = ids(mark.join(s for s, own in zip(strings, marked) if not own))
-        cuts = np.flatnonzero(joined == mark_id)
-        data = joined.tobytes()
-        starts, ends = [0, *(4 * (cuts + 1)).tolist()], [*(4 * cuts).tolist(), len(data)]
-        apart = iter([data[a:b] for a, b in zip(starts, ends)])
-        return [ids(s).tobytes() if own else next(apart) for s, own in zip(strings, marked)]
-
-    return ChunkEncoder(encode_new)
+    content = json.loads(tokenizer.to_str())
+    cutter = content["pre_tokenizer"] or {}
+    plain = (cutter.get("type"), cutter.get("use_regex"), cutter.get("add_prefix_space")) == ("ByteLevel", True, False)
+    special = [t["content"] for t in content["added_tokens"]]
+    words, model = regex.compile(WORDS), tokenizer.model
+    characters = {b: c for c, b in byte_characters().items()}
+
+    def word_ids(word: str) -> list[int]:
+        return [t.id for t in model.tokenize("".join(map(characters.__getitem__, word.encode())))]
+
+    ends = lru_cache(word_ids)
+
+    def ids(text: str) -> bytes:
+        if not plain or content["normalizer"]:
+            return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        start = text.rstrip(".,")
+        if start.removeprefix(" ").isalpha():  # most chunks: one word and its full stop or comma
+            found = word_ids(start) + (ends(text[len(start):]) if len(start) < len(text) else [])
+        elif any(t in text for t in special):
+            found = tokenizer.encode(text, add_special_tokens=False).ids
+        else:
+            found = [i for word in words.findall(text) for i in word_ids(word)]
+        return array("I", found).tobytes()
+
+    return ChunkEncoder(lambda strings: [ids(s) for s in strings])
 
 
 def slices(batch, size: int = 256) -> Iterator:

@@ -24,7 +24,7 @@ from tablekit.llm.packing import END_ID
 from tablekit.llm.tokens import slices, worker_encoder
 
 #: Ids after which a shard ends with its current document.
-SHARD_IDS = 4_000_000
+SHARD_IDS = 1_000_000
 
 #: Bits between two stored counts of ones.
 BLOCK_BITS = 512
@@ -56,7 +56,7 @@ class WaveletMatrix:
             blocks = np.add.reduceat(np.bitwise_count(packed), np.arange(0, len(packed), BLOCK_BITS // 8),
                                      dtype=np.uint32) if len(packed) else np.zeros(0, np.uint32)
             ones.append(np.r_[0, np.cumsum(blocks)].astype("<u4").tobytes())
-            ids = np.concatenate([ids[~bit], ids[bit]])
+            ids = np.concatenate([ids.compress(~bit), ids.compress(bit)])
         return cls(len(bit), planes, ones)
 
     def parts(self) -> tuple[list[bytes], list[bytes]]:
@@ -122,7 +122,8 @@ class WaveletMatrix:
         for level in reversed(range(width)):
             bit = np.unpackbits(self._packed[level], count=self.size).astype(bool)
             ordered = np.empty_like(ids)
-            ordered[~bit], ordered[bit] = ids[:self._zeros[level]], ids[self._zeros[level]:]
+            ordered[np.flatnonzero(~bit)] = ids[:self._zeros[level]]
+            ordered[np.flatnonzero(bit)] = ids[self._zeros[level]:]
             ids = ordered | (bit.astype(ids.dtype) << ids.dtype.type(width - 1 - level))
         return ids
 
