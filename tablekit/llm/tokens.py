@@ -97,6 +97,8 @@ def library_encoder(tokenizer_file: str) -> ChunkEncoder:
     words, model = regex.compile(WORDS), tokenizer.model
     characters = {b: c for c, b in byte_characters().items()}
 
+    space = characters[ord(" ")]
+
     def word_ids(word: str) -> list[int]:
         return [t.id for t in model.tokenize("".join(map(characters.__getitem__, word.encode())))]
 
@@ -106,8 +108,14 @@ def library_encoder(tokenizer_file: str) -> ChunkEncoder:
         if not plain or content["normalizer"]:
             return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         start = text.rstrip(".,")
-        if start.removeprefix(" ").isalpha():  # most chunks: one word and its full stop or comma
-            found = word_ids(start) + (ends(text[len(start):]) if len(start) < len(text) else [])
+        letters = start.removeprefix(" ")
+        if letters.isalpha():  # most chunks: one word and its full stop or comma
+            if letters.isascii():  # these letters stand for themselves
+                found = [t.id for t in model.tokenize(space + letters if len(letters) < len(start) else letters)]
+            else:
+                found = word_ids(start)
+            if len(start) < len(text):
+                found = found + ends(text[len(start):])
         elif any(t in text for t in special):
             found = tokenizer.encode(text, add_special_tokens=False).ids
         else:
