@@ -11,8 +11,9 @@ that several documents hold are extended to full length and compared.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
@@ -23,65 +24,73 @@ from tablekit.llm.tokens import slices
 #: A perfect difference cover: every difference modulo 7 is one of two members.
 PERIOD, COVER = 7, (0, 1, 3)
 
+#: Positions of a document and the two halves of the hash of what starts there.
+Hashed = tuple[list[int], list[int], list[int]]
+
 
 def words_of(text: str | None) -> list[bytes]:
     """The words between ASCII white space, unchanged, as UTF-8."""
     return (text or "").encode().split()
 
 
-def anchors(words: list[bytes], window: int) -> dict[int, int]:
-    """The anchors of a document: start position and signed 64-bit hash."""
+def anchors(words: list[bytes], window: int) -> Hashed:
+    """The anchors of a document.  Their hashes have 48 bits: a chance match
+    only costs the comparison of a window."""
     length = window - PERIOD + 1
+    last = len(words) - length
     digest = xxhash.xxh64_intdigest
-    return {at: digest(b" ".join(words[at:at + length])) - (1 << 63)
-            for block in range(0, len(words) - length + 1, PERIOD) for shift in COVER
-            if (at := block + shift) <= len(words) - length}
+    starts = [at for block in range(0, last + 1, PERIOD) for shift in COVER if (at := block + shift) <= last]
+    return starts, [digest(b" ".join(words[at:at + length])) >> 16 for at in starts], [0] * len(starts)
 
 
-def windows_around(words: list[bytes], window: int, shared: set[int]) -> dict[int, bytes]:
-    """The full windows that hold an anchor of ``shared`` at a cover position:
-    start position and 128-bit hash."""
-    near = {start for at, key in anchors(words, window).items() if key in shared
-            for start in range(max(at - PERIOD + 1, 0), min(at, len(words) - window) + 1)}
-    return {at: xxhash.xxh3_128_digest(b" ".join(words[at:at + window])) for at in near}
+def windows_around(words: list[bytes], window: int, shared: list[int]) -> Hashed:
+    """The full windows, with 128-bit hashes, that hold an anchor of which the
+    start is in ``shared``."""
+    last, half = len(words) - window, (1 << 64) - 1
+    starts = sorted({at for anchor in shared for at in range(max(anchor - PERIOD + 1, 0), min(anchor, last) + 1)})
+    hashes = [xxhash.xxh3_128_intdigest(b" ".join(words[at:at + window])) for at in starts]
+    return starts, [(h >> 64) - (1 << 63) for h in hashes], [(h & half) - (1 << 63) for h in hashes]
 
 
-def _first_of_batch(rows: list[tuple[int, set]]) -> tuple[list, list, list, list]:
-    """Columns doc_id, key, first, met for the keys of some documents.
+def _placed(docs: DataFrame, hashed: Callable[[dict], Hashed]) -> DataFrame:
+    """``doc_id``, ``key``, ``more`` and ``at`` for all that ``hashed`` finds in a
+    row, with ``first`` and ``met``.
 
-    Of the documents here that hold a key, the one with the smallest id stands
-    for all (``first``); the others are settled.  ``met`` marks keys that
-    another document here holds too.
+    Of the documents in a batch that hold a key, the one with the smallest id
+    stands for all (``first``), and the others are settled.  ``met`` marks keys
+    that another document of the batch holds too.
     """
-    holders: dict = {}
-    for doc_id, keys in rows:
-        for key in keys:
-            holders.setdefault(key, set()).add(doc_id)
-    out = [(d, key, d == min(ids), len(ids) > 1) for key, ids in holders.items() for d in ids]
-    return tuple(zip(*out)) if out else ((), (), (), ())
-
-
-def _keyed(docs: DataFrame, keys_of, key_type: str) -> DataFrame:
-    """``(doc_id, key, first, met)`` from a function of a batch's rows."""
-    arrow = pa.binary() if key_type == "binary" else pa.int64()
+    names = ["doc_id", "key", "more", "at", "first", "met"]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 512):
-                columns = _first_of_batch([(r["doc_id"], keys_of(r)) for r in part.to_pylist()])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(columns, (pa.int64(), arrow, pa.bool_(), pa.bool_()))],
-                    names=["doc_id", "key", "first", "met"])
-
-    return docs.mapInArrow(rows, f"doc_id bigint, key {key_type}, first boolean, met boolean")
-
-
-def _holders(keyed: DataFrame) -> DataFrame:
+                found = [(row["doc_id"], *hashed(row)) for row in part.to_pylist()]
+                doc = np.repeat(np.array([f[0] for f in found], np.int64), [len(f[1]) for f in found])
+                at, key, more = (np.array([x for f in found for x in f[i]], np.int64) for i in (1, 2, 3))
+                order = np.lexsort((doc, more, key))
+                doc, at, key, more = doc[order], at[order], key[order], more[order]
+                starts = np.flatnonzero(np.r_[len(key) > 0, (key[1:] != key[:-1]) | (more[1:] != more[:-1])])
+                sizes = np.diff(np.r_[starts, len(key)])
+                smallest, largest = doc[starts], doc[starts + sizes - 1]
+                back = np.argsort(order)  # a document's rows together again: they compress well
+                columns = [doc, key, more, at.astype(np.int32), doc == np.repeat(smallest, sizes),
+                           np.repeat(smallest < largest, sizes)]
+                yield pa.RecordBatch.from_arrays([pa.array(c[back]) for c in columns], names=names)
+
+    return docs.mapInArrow(rows, "doc_id bigint, key bigint, more bigint, at int, first boolean, met boolean")
+
+
+def _with_holders(placed: DataFrame) -> DataFrame:
     """Adds ``smallest`` and ``largest``, the ids that hold a key among the
     documents that stand for their batch.  Settled rows are spread by document:
     a key that very many documents hold fills no single task."""
-    same = Window.partitionBy("key", F.when(F.col("first"), F.lit(None)).otherwise(F.col("doc_id")))
-    return keyed.withColumns({"smallest": F.min("doc_id").over(same), "largest": F.max("doc_id").over(same)})
+    same = Window.partitionBy("key", "more", F.when(F.col("first"), F.lit(None)).otherwise(F.col("doc_id")))
+    return placed.withColumns({"smallest": F.min("doc_id").over(same), "largest": F.max("doc_id").over(same)})
+
+
+def _positions(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy("doc_id").agg(F.collect_list("at").alias(name))
 
 
 def remove_repeats(docs: DataFrame, *carried: str, window: int = 13) -> DataFrame:
@@ -92,49 +101,44 @@ def remove_repeats(docs: DataFrame, *carried: str, window: int = 13) -> DataFram
 
     A word goes if it lies in a run of ``window`` words that also occurs in a
     document with a smaller ``doc_id``.  Runs are judged on the texts as they
-    come in.  Null texts have no words.  Rows that share a ``doc_id`` are never
-    held against each other; rows without one keep all words and remove none
-    elsewhere.
+    come in.  Null texts have no words.  Rows that share a ``doc_id`` should be
+    copies; they are never held against each other.  Rows without a ``doc_id``
+    keep all words and remove none elsewhere.
     """
     if window < PERIOD:
         raise ValueError(f"a window has at least {PERIOD} words")
     row = [F.struct(*carried).alias("row")] if carried else []
     docs = docs.select(*row, F.col("doc_id").cast("bigint"), "text")
-    known = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+    named = docs.where("doc_id IS NOT NULL")
+    texts = named.select("doc_id", "text")
 
-    keyed = _keyed(known, lambda row: set(anchors(words_of(row["text"]), window).values()), "bigint")
-    shared = _holders(keyed).where("met OR smallest < largest").groupBy("doc_id").agg(
-        F.collect_set("key").alias("keys"))
+    found = _placed(texts, lambda row: anchors(words_of(row["text"]), window))
+    shared = _positions(_with_holders(found).where("met OR smallest < largest"), "shared")
+    found = _placed(texts.join(shared, "doc_id"),
+                    lambda row: windows_around(words_of(row["text"]), window, row["shared"]))
+    repeated = _positions(_with_holders(found).where("NOT first OR smallest < doc_id"), "repeated")
 
-    around = known.join(shared, "doc_id")
-    keyed = _keyed(around, lambda row: set(windows_around(
-        words_of(row["text"]), window, set(row["keys"])).values()), "binary")
-    repeated = _holders(keyed).where("NOT first OR smallest < doc_id").groupBy("doc_id").agg(
-        F.collect_set("key").alias("repeated"))
+    own = [c for c in docs.columns if c != "text"]
+    kinds = ", ".join(f"{c} {docs.schema[c].dataType.simpleString()}" for c in own)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                rows = [_without(r["text"], window, r["keys"], r["repeated"])
-                        for r in part.select(["text", "keys", "repeated"]).to_pylist()]
+                rows = [_without(words_of(text), window, starts or ())
+                        for text, starts in zip(part["text"].to_pylist(), part["repeated"].to_pylist())]
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.string()))]
                 yield pa.RecordBatch.from_arrays(
                     [*(part[c] for c in own), *columns], names=[*own, "n_words", "n_removed", "kept"])
 
-    own = [c for c in docs.columns if c != "text"]
-    kinds = ", ".join(f"{c} {docs.schema[c].dataType.simpleString()}" for c in own)
-    return docs.join(shared, "doc_id", "left").join(repeated, "doc_id", "left").select(
-        *docs.columns, "keys", "repeated").mapInArrow(cut, f"{kinds}, n_words bigint, n_removed bigint, kept string")
+    marked = named.join(repeated, "doc_id", "left").select(*docs.columns, "repeated").unionByName(
+        docs.where("doc_id IS NULL").withColumn("repeated", F.lit(None).cast("array<int>")))
+    return marked.mapInArrow(cut, f"{kinds}, n_words bigint, n_removed bigint, kept string")
 
 
-def _without(text: str | None, window: int, shared: list[int] | None, repeated: list[bytes] | None) -> tuple:
+def _without(words: list[bytes], window: int, repeated: list[int]) -> tuple[int, int, str]:
     """Number of words, number removed and the text that stays."""
-    words = words_of(text)
-    if not repeated:
-        return len(words), 0, b" ".join(words).decode()
-    gone, kept, end = set(repeated), [], 0
-    starts = sorted(at for at, key in windows_around(words, window, set(shared)).items() if key in gone)
-    for at in starts:
+    kept, end = [], 0
+    for at in sorted(repeated):
         kept += words[end:at]
         end = at + window
     kept += words[end:]
