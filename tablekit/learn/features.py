@@ -36,19 +36,16 @@ def key_fold(df: DataFrame, key: str, folds: int, seed: str = "fold", name: str
     return df.withColumn(name, F.floor(key_hash_unit(key, seed) * folds).cast("int"))
 
 
-def fitting_layout(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
-    """Lay rows out for model fitting: hash-partitioned by ``key`` into the
-    cluster's default parallelism and sorted by ``key`` inside each
-    partition.
-
-    Fitting is CPU-bound, so every core gets a share even when the table is
-    small enough to arrive in one partition.  Because partition and order
-    depend only on the keys, seeded randomness inside the fit (bootstrap
-    samples, quantile sketches) sees the same rows in the same order on every
-    run, and the fitted model is repeatable.
+def fitting_layout(df: DataFrame, key: str, rows_per_partition: int = 250_000) -> DataFrame:
+    """Deal rows out by ``key`` for model fitting, into a number of partitions
+    that follows from the number of rows alone.
+
+    Fitting is CPU-bound, so even a small table gets eight partitions.  Neither
+    they nor their number depend on the cluster: sort the rows by ``key`` inside
+    each, and seeded randomness inside a fit (bootstrap samples, quantile
+    sketches) sees the same rows in the same order everywhere.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(n, key).sortWithinPartitions(key)
+    return df.repartition(8 + df.count() // rows_per_partition, key)
 
 
 def passenger_frame(raw: DataFrame) -> DataFrame:

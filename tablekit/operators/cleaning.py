@@ -15,11 +15,6 @@ PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 PLAIN_INTEGER = r"^[+-]?[0-9]+$"
 
 
-def one_row_per_key(df: DataFrame, *keys: str) -> DataFrame:
-    """Keep one (arbitrary) row per key value."""
-    return df.dropDuplicates(list(keys))
-
-
 def drop_copies(df: DataFrame) -> DataFrame:
     """Collapse repeated deliveries of a row.
 

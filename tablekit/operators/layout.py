@@ -41,8 +41,9 @@ def route_by_key(df: DataFrame, bucket: Column, path: str, name: str = "bucket")
     Every task writes its rows straight into the matching folders, so the
     routing needs no shuffle.  Returns the written table with its bucket column.
     """
-    df.withColumn(name, bucket).write.mode("errorifexists").partitionBy(name).parquet(path)
-    return df.sparkSession.read.parquet(path)
+    routed = df.withColumn(name, bucket)
+    routed.write.mode("errorifexists").partitionBy(name).parquet(path)
+    return df.sparkSession.read.schema(routed.schema).parquet(path)
 
 
 def key_skew_profile(df: DataFrame, key: str) -> DataFrame:

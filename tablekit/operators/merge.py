@@ -18,21 +18,26 @@ def _versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(int(n[1:]) for n in list_subdirs(spark, root) if n.startswith("v") and n[1:].isdigit())
 
 
-def current_version_path(spark: SparkSession, root: str) -> str | None:
-    """Path of the newest complete version, or None for a new table."""
-    for v in reversed(_versions(spark, root)):
-        path = f"{root}/v{v:06d}"
-        if any(True for _ in _success_markers(spark, path)):
-            return path
-    return None
+def _record(spark: SparkSession, root: str, version: int):
+    """The file whose presence says that a version is complete, and its file system."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/v{version:06d}/_committed")
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
 
+def current_version_path(spark: SparkSession, root: str) -> str | None:
+    """Path of the newest committed version, or None for a new table.
 
-def _success_markers(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(p):
-        yield p
+    Versions without a commit record are leftovers of failed merges.  If no
+    version has one, nobody can say which rows are the table's: an error.
+    """
+    versions = _versions(spark, root)
+    for v in reversed(versions):
+        record, fs = _record(spark, root, v)
+        if fs.exists(record):
+            return f"{root}/v{v:06d}"
+    if versions:
+        raise ValueError(f"{root} has versions, but none with a commit record")
+    return None
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:
@@ -60,4 +65,6 @@ def merge_by_key(spark: SparkSession, root: str, delivery: DataFrame, keys: Sequ
     nxt = (existing[-1] + 1) if existing else 1
     path = f"{root}/v{nxt:06d}"
     merged.write.mode("errorifexists").parquet(path)
+    record, fs = _record(spark, root, nxt)
+    fs.create(record, False).close()
     return path

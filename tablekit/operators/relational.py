@@ -7,33 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that ``lookup_join`` ships whole to every task.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Counts at most ``max_rows + 1`` rows, so the check stays cheap on a
-    large table.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def lookup_join(
-    df: DataFrame,
-    dim: DataFrame,
-    on: Column | str | Sequence[str],
-    how: str = "inner",
-    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Join a fact table to a dimension (class names, month names, ...).
-
-    The dimension is broadcast only after its size is checked; beyond the
-    limit the join falls back to a regular shuffle join chosen by Spark.
-    """
-    side = F.broadcast(dim) if has_at_most(dim, max_broadcast_rows) else dim
-    return df.join(side, on, how)
+def lookup_join(df: DataFrame, dim: DataFrame, on: Column | str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a fact table to a dimension (class names, month names, ...).  Spark
+    ships the dimension to every task if its measured size allows."""
+    return df.join(dim, on, how)
 
 
 def top_per_group(

@@ -5,11 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablekit.operators.relational import has_at_most
-
-# Largest distinct side that ``distinct_pairs`` replicates to every task.
-PAIR_BROADCAST_LIMIT = 100_000
-
 
 def _values(df: DataFrame, col: str, name: str) -> DataFrame:
     return df.select(F.col(col).alias(name))
@@ -30,18 +25,10 @@ def except_distinct(a: DataFrame, a_col: str, b: DataFrame, b_col: str, name: st
     return _values(a, a_col, name).subtract(_values(b, b_col, name))
 
 
-def distinct_pairs(
-    a: DataFrame, a_col: str, a_name: str, b: DataFrame, b_col: str, b_name: str,
-    max_broadcast_rows: int = PAIR_BROADCAST_LIMIT,
-) -> DataFrame:
+def distinct_pairs(a: DataFrame, a_col: str, a_name: str, b: DataFrame, b_col: str, b_name: str) -> DataFrame:
     """Every pairing of a distinct value of ``a`` with one of ``b``.
 
     The output is the product of the two distinct counts by definition.  Both
-    sides are reduced to distinct values first; the right side is replicated
-    to the tasks only when its distinct count is checked to be small.
+    sides are reduced to distinct values first.
     """
-    left = _values(a, a_col, a_name).distinct()
-    right = _values(b, b_col, b_name).distinct()
-    if has_at_most(right, max_broadcast_rows):
-        right = F.broadcast(right)
-    return left.crossJoin(right)
+    return _values(a, a_col, a_name).distinct().crossJoin(_values(b, b_col, b_name).distinct())

@@ -66,7 +66,8 @@ def commits_with_language(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def commit_count_by_author(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commits per author among authors with a profile."""
-    return agg.count_by_key(commits_with_language(spark, data_dir), ["author"], "commits")
+    counts = agg.count_by_key(_unique_commits(spark, data_dir, "author"), ["author"], "commits")
+    return counts.join(_developers(spark, data_dir).select(F.col("handle").alias("author")), "author", "left_semi")
 
 
 def most_active_author(commits: DataFrame) -> str | None:
@@ -100,13 +101,12 @@ def commits_developers_cogroup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def largest_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commit with the largest change in magnitude, sign kept."""
-    return agg.largest_magnitude(_unique_commits(spark, data_dir, "author", "lines"), "author", "lines")
+    return agg.largest_magnitude(_commits(spark, data_dir), "author", "lines")
 
 
 def largest_change_by_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per language, author and lines of the largest change in magnitude."""
-    rows = _unique_commits(spark, data_dir, "skill", "author", "lines")
-    return agg.largest_magnitude_by_key(rows, ["skill"], "author", "lines")
+    return agg.largest_magnitude_by_key(_commits(spark, data_dir), ["skill"], "author", "lines")
 
 
 def commit_parity_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,6 +182,36 @@ def commit_author_normalisation(spark: SparkSession, data_dir: str) -> DataFrame
     return keyed.join(handles, "_key").groupBy("author", "handle").agg(F.count(F.lit(1)).alias("commits"))
 
 
+def even_square_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Square every commit's line count, keep the even squares and multiply them.
+
+    One row: ``even_squares``, ``zeros`` among them, ``product`` (0 if there are
+    zeros, infinity beyond a double's range) and ``log10_product``, the base-10
+    logarithm of the product of the others, which stays finite.
+    """
+    lines = F.col("lines").cast("bigint")
+    squares = _unique_commits(spark, data_dir, "lines").select((lines * lines).alias("square")).where("square % 2 = 0")
+    sums = squares.agg(
+        F.count("square").alias("even_squares"), F.count_if(F.col("square") == 0).alias("zeros"),
+        F.product(F.when(F.col("square") > 0, F.col("square"))).alias("product"),
+        F.sum(F.when(F.col("square") > 0, F.log10("square"))).alias("log10_product"))
+    return sums.withColumn("product", F.when(F.col("zeros") > 0, 0.0).otherwise(F.col("product")))
+
+
+def developer_language_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each developer's main language by commits, and whether their profile
+    names another one.  Languages compare in lower case; ties go to the smallest."""
+    commits = _unique_commits(spark, data_dir, "author", "skill").where("skill IS NOT NULL")
+    counts = commits.groupBy("author", F.lower("skill").alias("skill")).count()
+    main = counts.groupBy("author").agg(
+        F.min_by("skill", F.struct(-F.col("count"), "skill")).alias("main_language"),
+        F.sum("count").alias("commits"), F.max("count").alias("most"))
+    return _developers(spark, data_dir).join(main, F.col("handle") == F.col("author")).select(
+        "handle", F.col("language").alias("profile_language"), "main_language", "commits",
+        (F.col("most") / F.col("commits")).alias("share"),
+        F.coalesce(F.lower("language") != F.col("main_language"), F.lit(True)).alias("outdated"))
+
+
 # ---- reference SQL (DuckDB dialect) ----
 
 COMMIT_LINES_BY_AUTHOR_SQL = """
@@ -270,3 +300,18 @@ SELECT m.author, d.handle, count(*) AS commits
 FROM missed m JOIN developers d ON lower(trim(m.author)) = lower(trim(d.handle))
 GROUP BY m.author, d.handle
 """
+
+DEVELOPER_LANGUAGE_REFRESH_SQL = """
+WITH c AS (SELECT DISTINCT commit_id, author, lower(skill) AS skill FROM commits WHERE skill IS NOT NULL),
+n AS (SELECT author, skill, count(*) AS n FROM c GROUP BY ALL),
+m AS (SELECT author, first(skill ORDER BY n DESC, skill) AS main, sum(n) AS total, max(n) AS most FROM n GROUP BY author)
+SELECT handle, language, main, CAST(total AS BIGINT), most / total, coalesce(lower(language) <> main, true)
+FROM developers JOIN m ON handle = author
+"""
+
+EVEN_SQUARE_PRODUCT_SQL = """
+WITH s AS (SELECT lines::BIGINT * lines AS q FROM (SELECT DISTINCT commit_id, lines FROM commits) WHERE lines % 2 = 0)
+SELECT count(*), count(*) FILTER (q = 0),
+       CASE WHEN count(*) FILTER (q = 0) > 0 THEN 0.0 ELSE product(q::DOUBLE) END, sum(log10(q)) FILTER (q > 0)
+FROM s
+"""

@@ -298,6 +298,18 @@ def national_gender_balance_by_year(spark: SparkSession, data_dir: str) -> DataF
     ).orderBy("year")
 
 
+def state_names_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State count rows delivered in a later batch than the first one of their
+    state and year.  A row's batch is the earliest that brought its id; rows
+    without a known batch are never late."""
+    arrived = read_table(spark, data_dir, "state_name_deliveries").groupBy("id").agg(F.min("batch").alias("batch"))
+    rows = drop_copies(read_table(prepare_session(spark), data_dir, "state_names").select("id", "state", "year", "count"))
+    known = rows.join(arrived.where("batch IS NOT NULL"), "id")
+    first = known.groupBy("state", "year").agg(F.min("batch").alias("first_batch"))
+    return known.join(first, ["state", "year"]).where("batch > first_batch").select(
+        "id", "state", "year", "count", "batch", "first_batch")
+
+
 # ---- reference SQL (DuckDB dialect) stating the rows of the jobs above ----
 
 TOP_FEMALE_NAME_PER_STATE_SQL = """
@@ -417,3 +429,10 @@ SELECT year, female_births, male_births,
        END AS female_share
 FROM t ORDER BY year
 """
+
+STATE_NAMES_LATE_ROWS_SQL = """
+WITH b AS (SELECT id, min(batch) AS batch FROM state_name_deliveries GROUP BY id),
+r AS (SELECT DISTINCT s.id, state, year, count, batch FROM state_names s JOIN b ON s.id = b.id WHERE batch IS NOT NULL),
+f AS (SELECT *, min(batch) OVER (PARTITION BY state, year) AS first_batch FROM r)
+SELECT * FROM f WHERE batch > first_batch
+"""

@@ -37,7 +37,7 @@ from tablekit.learn.pipelines import tabular_pipeline
 from tablekit.learn.stages import ProfileRows
 from tablekit.operators.cleaning import drop_incomplete, fill_defaults
 from tablekit.plans.report import JobResult
-from tablekit.runtime import fresh_path, prepare_session, shared_root
+from tablekit.runtime import fresh_path, prepare_session, shared_root, stored
 from tablekit.tables import read_table
 
 NUMERIC = ["pclass", "sibsp", "parch", "age", "fare"]
@@ -50,9 +50,10 @@ SEED = 12345
 
 def passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per passenger (see ``passenger_frame``), laid out by
-    passenger id for model fitting (see ``fitting_layout``)."""
-    prepare_session(spark)
-    return fitting_layout(passenger_frame(read_table(spark, data_dir, "passengers")), "passenger_id")
+    passenger id for model fitting (see ``fitting_layout``).  Copies share an id,
+    so they are removed inside the partitions, without another shuffle."""
+    dealt = fitting_layout(read_table(prepare_session(spark), data_dir, "passengers"), "passenger_id")
+    return passenger_frame(dealt).sortWithinPartitions("passenger_id")
 
 
 def split_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +71,11 @@ def _test(df: DataFrame) -> DataFrame:
 
 def _fit_on_training(stages: list, frame: DataFrame) -> DataFrame:
     """Fit ``stages`` on the training rows and apply them to every row."""
-    return Pipeline(stages=stages).fit(_training(frame)).transform(frame)
+    training = _training(frame).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return Pipeline(stages=stages).fit(training).transform(frame)
+    finally:
+        training.unpersist()
 
 
 def _tree() -> DecisionTreeClassifier:
@@ -279,7 +284,7 @@ def _holdout(spark: SparkSession, data_dir: str, tp, extra_cols=()) -> JobResult
     try:
         model = tp.pipeline.fit(_training(frame))
         test = _test(frame)
-        scored = model.transform(test).select("passenger_id", "label", "prediction", *extra_cols)
+        scored = stored(model.transform(test).select("passenger_id", "label", "prediction", *extra_cols), "scored")
         report = accuracy_report(scored)
         report["test_majority_share"] = majority_share(test)
         report["model"] = model

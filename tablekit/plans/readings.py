@@ -31,22 +31,6 @@ def smallest_readings(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     return agg.smallest(rows, k, [F.col("value").asc(), F.col("reading_id").asc()])
 
 
-def even_square_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Square every reading, keep the squares that are even integers and
-    multiply them.  One row: squares computed, even squares kept, their
-    product (double; overflows to infinity for long inputs) and the base-10
-    logarithm of the product, which stays finite."""
-    sq = F.col("value") * F.col("value")
-    rows = _readings(spark, data_dir).where(F.col("value").isNotNull()).select(sq.alias("square"))
-    even = F.pmod(F.col("square"), F.lit(2.0)) == 0
-    return rows.agg(
-        F.count(F.lit(1)).alias("squares"),
-        F.count(F.when(even, 1)).alias("even_squares"),
-        F.coalesce(F.product(F.when(even, F.col("square"))), F.lit(1.0)).alias("product"),
-        F.coalesce(F.sum(F.when(even & (F.col("square") > 0), F.log10("square"))), F.lit(0.0)).alias("log10_product"),
-    )
-
-
 # ---- reference SQL (DuckDB dialect) ----
 
 READING_STATS_SQL = """

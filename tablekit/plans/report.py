@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-log = logging.getLogger("tablekit")
+
+def report(job: str, figures: object) -> None:
+    """Print what a job reports beside its rows."""
+    print(f"{job}: {figures}")
 
 
 @dataclass
@@ -18,6 +20,6 @@ class JobResult:
     report: dict = field(default_factory=dict)
 
     def logged(self, job: str) -> DataFrame:
-        """Log the report under the job's name and return the rows."""
-        log.info("%s: %s", job, self.report)
+        """Print the report under the job's name and return the rows."""
+        report(job, self.report)
         return self.frame

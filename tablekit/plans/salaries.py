@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.operators.relational import lookup_join
-from tablekit.runtime import prepare_session
+from tablekit.plans.report import report
+from tablekit.runtime import prepare_session, stored
 from tablekit.sources.lines import parse_salary_lines
 from tablekit.tables import read_table
 
-log = logging.getLogger(__name__)
-
 # Calendar month names and their numbers.
 MONTHS = (
     ("January", 1), ("February", 2), ("March", 3), ("April", 4), ("May", 5), ("June", 6),
@@ -31,13 +28,16 @@ def rejected_salary_lines(spark: SparkSession, data_dir: str) -> int:
     return parsed_salaries(spark, data_dir).where(~F.col("valid")).count()
 
 
-def salary_average_by_name(spark: SparkSession, data_dir: str, report: bool = True) -> DataFrame:
+def salary_average_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average salary per person over the valid lines; the number of rejected
-    lines is logged."""
-    parsed = parsed_salaries(spark, data_dir)
-    if report:
-        log.info("salary lines rejected: %d", parsed.where(~F.col("valid")).count())
-    return parsed.where("valid").groupBy("name").agg(F.avg(F.col("amount").cast("double")).alias("avg_salary"))
+    lines is printed.  Both come from one pass: rejected lines are the group
+    without a name."""
+    name = F.when(F.col("valid"), F.col("name"))
+    groups = stored(parsed_salaries(spark, data_dir).groupBy(name.alias("name")).agg(
+        F.avg(F.col("amount").cast("double")).alias("avg_salary"), F.count(F.lit(1)).alias("lines")), "salaries")
+    rejected = groups.where("name IS NULL").select(F.coalesce(F.sum("lines"), F.lit(0))).first()[0]
+    report("salary_average_by_name", {"rejected_lines": rejected})
+    return groups.where("name IS NOT NULL").select("name", "avg_salary")
 
 
 def salary_by_month_number(spark: SparkSession, data_dir: str) -> DataFrame:

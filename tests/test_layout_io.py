@@ -11,7 +11,7 @@ from tablekit.operators.merge import merge_by_key, read_current
 from tablekit.operators.relational import parity
 from tablekit.plans import commits, name_lines, names
 from tablekit.plans.formats import battle_points_from_csv, csv_to_json, csv_to_parquet, passengers_from_csv
-from tablekit.runtime import list_data_files
+from tablekit.runtime import fresh_path, list_data_files
 from tablekit.sources.files import read_csv, read_text_pairs, write_csv, write_text_lines, write_text_pairs
 
 from .helpers import multiset
@@ -174,3 +174,34 @@ def test_preview_returns_unchanged_rows(spark, sf001):
 def test_commit_ids_round_trip(spark, sf001):
     out = commits.commit_ids_text_round_trip(spark, sf001, f"{scratch()}/ids")
     assert out.schema["commit_id"].dataType.simpleString() == "bigint"
+
+
+def test_text_buckets_keep_their_type(spark):
+    df = spark.createDataFrame([(1, "007"), (2, "1e3")], "id int, code string")
+    routed = route_by_key(df, F.col("code"), fresh_path(spark, "codes"))
+    assert sorted(r["bucket"] for r in routed.collect()) == ["007", "1e3"]
+
+
+def test_csv_keeps_quotes_breaks_and_empty_texts(spark):
+    texts = ['say "hi"', "two\nlines", "back\\slash", "a,b", "", None, " x "]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    path = fresh_path(spark, "csv")
+    write_csv(df, path, null_value="\\N")
+    back = read_csv(spark, path, schema=df.schema, multi_line=True, null_value="\\N")
+    assert [r["text"] for r in back.orderBy("id").collect()] == texts
+
+
+def test_merge_needs_no_success_files_and_skips_uncommitted_versions(spark):
+    root = fresh_path(spark, "merge")
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        merge_by_key(spark, root, spark.createDataFrame([(1,), (2,)], "id int"), ["id"])
+        merge_by_key(spark, root, spark.createDataFrame([(3,)], "id int"), ["id"])
+        spark.range(9).write.parquet(f"{root}/v000003")
+        assert sorted(r["id"] for r in read_current(spark, root).collect()) == [1, 2, 3]
+        spark.range(9).write.parquet(f"{root}/other/v000001")
+        with pytest.raises(ValueError, match="commit record"):
+            read_current(spark, f"{root}/other")
+    finally:
+        conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")

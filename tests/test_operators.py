@@ -34,27 +34,27 @@ def test_share_of_total_null_on_zero_and_drops_one_sided_keys(spark):
 
 
 def test_cogroup_gives_empty_list_for_missing_side(spark):
-    profiles = spark.createDataFrame([("Ivan", "Java"), ("Elena", "Scala"), ("Petr", "Scala"), ("Olga", None)],
+    profiles = spark.createDataFrame([("mira", "Go"), ("tom", "Rust"), ("kai", None)],
                                      "name string, language string")
-    commits = spark.createDataFrame([("Ivan", 240), ("Petr", 39), ("Elena", 290), ("Zed", None)], "name string, lines int")
+    commits = spark.createDataFrame([("mira", 7), ("tom", 5), ("uwe", None)], "name string, lines int")
     out = {r["key"]: (r["left_values"], r["right_values"])
            for r in cogroup(profiles, commits, "name", "name", "language", "lines").collect()}
-    assert out["Olga"] == ([None], [])
-    assert out["Zed"] == ([], [None])
-    assert out["Ivan"] == (["Java"], [240])
+    assert out["kai"] == ([None], [])
+    assert out["uwe"] == ([], [None])
+    assert out["mira"] == (["Go"], [7])
 
 
 def test_join_pair_fixture(spark):
-    commits = spark.createDataFrame([("Ivan", 240), ("Petr", 39), ("Elena", 290)], "name string, lines int")
-    profiles = spark.createDataFrame([("Ivan", "Java"), ("Elena", "Scala"), ("Petr", "Scala")], "name string, language string")
+    commits = spark.createDataFrame([("mira", 7), ("tom", 5), ("uwe", 3)], "name string, lines int")
+    profiles = spark.createDataFrame([("tom", "Rust"), ("mira", "Go"), ("kai", "Go")], "name string, language string")
     joined = commits.join(profiles, "name")
-    assert rows(joined, "name", "language", "lines") == [("Elena", "Scala", 290), ("Ivan", "Java", 240), ("Petr", "Scala", 39)]
+    assert rows(joined, "name", "language", "lines") == [("mira", "Go", 7), ("tom", "Rust", 5)]
 
 
-@pytest.mark.parametrize("values", [[-300, 39], [39, -300], [300, -300], [-300, 300]])
+@pytest.mark.parametrize("values", [[-52, 11], [11, -52], [52, -52], [-52, 52]])
 def test_largest_magnitude_keeps_sign_and_breaks_ties(spark, values):
     df = spark.createDataFrame([("a", v) for v in values], "author string, lines int")
-    assert rows(agg.largest_magnitude(df, "author", "lines")) == [("a", -300)]
+    assert rows(agg.largest_magnitude(df, "author", "lines")) == [("a", -52)]
 
 
 def test_largest_magnitude_of_nothing_is_one_null_row(spark):
@@ -63,27 +63,27 @@ def test_largest_magnitude_of_nothing_is_one_null_row(spark):
 
 
 def test_largest_magnitude_by_key_fixture(spark):
-    df = spark.createDataFrame([("Java", "Ivan", 240), ("Java", "Elena", -15), ("PHP", "Petr", 39), (None, "Zoe", 7)],
+    df = spark.createDataFrame([("Go", "mira", 12), ("Go", "tom", -31), ("Rust", "kai", 4), (None, "uwe", 9)],
                                "skill string, author string, lines int")
     got = {r["skill"]: (r["author"], r["lines"]) for r in agg.largest_magnitude_by_key(df, ["skill"], "author", "lines").collect()}
-    assert got == {"Java": ("Ivan", 240), "PHP": ("Petr", 39), None: ("Zoe", 7)}
+    assert got == {"Go": ("tom", -31), "Rust": ("kai", 4), None: ("uwe", 9)}
 
 
-READINGS = [1, 1, 2, 2, 3, 150, 1, 2, 3, 2, 2, 1, 1, 1, -100, 2, 2, 3, 4, 1, 2, 3, 4]
+READINGS = [10, 12] * 10 + [500]
 
 
 def test_summary_stats_population_deviation(spark):
     df = spark.createDataFrame([(float(v),) for v in READINGS] + [(None,)], "value double")
     r = agg.summary_stats(df, "value").first()
-    assert r["n"] == 23 and r["total"] == 93
-    assert r["mean"] == pytest.approx(4.043478, abs=1e-6)
-    assert r["stdev"] == pytest.approx(37.434555, abs=1e-6)
+    assert r["n"] == 21 and r["total"] == 720
+    assert r["mean"] == pytest.approx(720 / 21)
+    assert r["stdev"] == pytest.approx((252440 / 21 - (720 / 21) ** 2) ** 0.5)
 
 
 def test_drop_outliers_removes_only_the_far_value(spark):
     df = spark.createDataFrame([(i, float(v)) for i, v in enumerate(READINGS)] + [(99, None)], "id int, value double")
     kept = [r["value"] for r in agg.drop_outliers(df, "value").collect()]
-    assert len(kept) == 22 and 150.0 not in kept and -100.0 in kept
+    assert len(kept) == 20 and 500.0 not in kept
 
 
 def test_drop_outliers_constant_column_keeps_nothing(spark):
@@ -92,9 +92,9 @@ def test_drop_outliers_constant_column_keeps_nothing(spark):
 
 
 def test_product_of_even_squares(spark):
-    df = spark.createDataFrame([(v,) for v in [1, 2, 3, 4, 5]], "value int")
+    df = spark.createDataFrame([(v,) for v in [3, 6, 7, 10]], "value int")
     sq = df.select((F.col("value") * F.col("value")).alias("sq")).where(parity("sq") == 0)
-    assert agg.product_of(sq, "sq").first()[0] == 64
+    assert agg.product_of(sq, "sq").first()[0] == 3600
 
 
 def test_parity_of_negative_odd_is_one(spark):
@@ -103,9 +103,9 @@ def test_parity_of_negative_odd_is_one(spark):
 
 
 LANG = {
-    "jvm": ["Scala", "Java", "Groovy", "Kotlin", "Ceylon"],
-    "functional": ["Scala", "Kotlin", "JavaScript", "Haskell"],
-    "web": ["PHP", "Ruby", "Perl", "PHP", "JavaScript"],
+    "server": ["Go", "Rust", "Java", "Go"],
+    "data": ["Python", "R", "Java", "SQL"],
+    "page": ["Elm", "Dart", "SQL", "Elm", "Java"],
 }
 
 
@@ -114,12 +114,12 @@ def lang(spark, name):
 
 
 def test_set_algebra_fixture(spark):
-    assert sets.union_distinct(lang(spark, "web"), "value", lang(spark, "jvm"), "value", "v").count() == 9
-    inter = rows(sets.intersect_distinct(lang(spark, "jvm"), "value", lang(spark, "functional"), "value", "v"))
-    assert inter == [("Kotlin",), ("Scala",)]
-    diff = rows(sets.except_distinct(lang(spark, "web"), "value", lang(spark, "functional"), "value", "v"))
-    assert diff == [("PHP",), ("Perl",), ("Ruby",)]
-    assert sets.distinct_pairs(lang(spark, "web"), "value", "a", lang(spark, "jvm"), "value", "b").count() == 20
+    assert sets.union_distinct(lang(spark, "page"), "value", lang(spark, "server"), "value", "v").count() == 6
+    inter = rows(sets.intersect_distinct(lang(spark, "server"), "value", lang(spark, "data"), "value", "v"))
+    assert inter == [("Java",)]
+    diff = rows(sets.except_distinct(lang(spark, "page"), "value", lang(spark, "data"), "value", "v"))
+    assert diff == [("Dart",), ("Elm",)]
+    assert sets.distinct_pairs(lang(spark, "page"), "value", "a", lang(spark, "server"), "value", "b").count() == 12
 
 
 def test_except_distinct_treats_null_as_a_value(spark):
@@ -209,13 +209,13 @@ def test_classify_name_lines(spark):
 
 def test_salary_fixture(spark):
     # Made-up salary lines for the test, the last four deliberately malformed or padded.
-    lines = ["John 1900 January", "Mary 2000 January", "John 1800 February", "John 1000 March",
-             "Mary 1500 February", "Mary 2900 March", "", "Bob 1,790 May", "Al\t 10  ", "  Eve   5 \tJune "]
+    lines = ["Nora 1200 April", "Otto 900 April", "Nora 1500 May", "Otto 1100 June", "Nora 1600 July",
+             "", "Pia 1,790 May", "Quin\t 10  ", "  Rosa   5 \tJune "]
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     parsed = parse_salary_lines(df)
     assert parsed.where(~F.col("valid")).count() == 3
     avg = {r[0]: r[1] for r in parsed.where("valid").groupBy("name").agg(F.avg("amount")).collect()}
-    assert avg["John"] == pytest.approx(1566.666667) and avg["Mary"] == pytest.approx(2133.333333) and avg["Eve"] == 5
+    assert avg == {"Nora": pytest.approx(4300 / 3), "Otto": 1000, "Rosa": 5}
 
 
 def test_unknown_column_is_an_analysis_error(spark):
@@ -266,3 +266,10 @@ def test_register_aggregate_any_series_function(spark):
     spark.createDataFrame([(1, 3.0), (1, 7.5), (2, None), (2, 1.0)], "k int, v double").createOrReplaceTempView("spread_v")
     got = {r[0]: r[1] for r in spark.sql("SELECT k, spread_test(v) FROM spread_v GROUP BY k").collect()}
     assert got == {1: 4.5, 2: 0.0}
+
+
+@pytest.mark.parametrize("read", [lambda df: df.count(), lambda df: df.collect()])
+def test_a_line_of_wrong_arity_fails_every_read(spark, read):
+    df = spark.createDataFrame([("Id,Name",), ("1,Ann",), ("2",)], "line string")
+    with pytest.raises(Exception, match="expected 2 fields, got 1"):
+        read(parse_delimited_lines(df, "line", ["Id", "Name"]))

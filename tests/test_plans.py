@@ -1,7 +1,7 @@
 """Physical plans: filters and projections reach the Parquet scan, hot groups
 are cut down before the shuffle, and relational jobs stay out of Python."""
 
-from tablekit.plans import commits, names, readings
+from tablekit.plans import commits, names, passengers, readings
 
 
 def plan(df) -> str:
@@ -43,3 +43,7 @@ def test_commit_copies_are_removed_over_needed_columns_only(spark, sf001):
 def test_top_per_decade_limits_groups_before_shuffle(spark, sf001):
     p = plan(names.top_names_by_decade(spark, sf001))
     assert "WindowGroupLimit" in p
+
+
+def test_passengers_are_shuffled_once(spark, sf001):
+    assert plan(passengers.passenger_split(spark, sf001)).count("Exchange hashpartitioning") == 1
