@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,3 +22,9 @@ def words_of(text: Column) -> Column:
 def positions(count: Column) -> Column:
     """The array 0, 1, ... of ``count`` numbers; empty for 0 or less."""
     return F.when(count > 0, F.sequence(F.lit(0), count.cast("int") - 1)).otherwise(F.array().cast("array<int>"))
+
+
+def bigint(docs: DataFrame, name: str) -> Column:
+    """A column as a 64-bit number.  One that is so already stays untouched, which
+    lets Spark see that two uses of the same rows can share one shuffle."""
+    return F.col(name) if dict(docs.dtypes)[name] == "bigint" else F.col(name).cast("bigint").alias(name)

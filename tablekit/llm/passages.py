@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablekit.llm.native import bigint
 from tablekit.llm.tokens import slices
 
 #: A perfect difference cover: every difference modulo 7 is one of two members.
@@ -65,7 +66,8 @@ def _placed(docs: DataFrame, hashed: Callable[[dict], Hashed]) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 512):
-                found = [(row["doc_id"], *hashed(row)) for row in part.to_pylist()]
+                read = part.select([c for c in part.schema.names if c != "row"])
+                found = [(row["doc_id"], *hashed(row)) for row in read.to_pylist()]
                 doc = np.repeat(np.array([f[0] for f in found], np.int64), [len(f[1]) for f in found])
                 at, key, more = (np.array([x for f in found for x in f[i]], np.int64) for i in (1, 2, 3))
                 order = np.lexsort((doc, more, key))
@@ -96,8 +98,8 @@ def _positions(rows: DataFrame, name: str) -> DataFrame:
 def remove_repeats(docs: DataFrame, *carried: str, window: int = 13) -> DataFrame:
     """Every row of ``docs`` without the words of repeated passages: columns
     ``doc_id``, ``n_words``, ``n_removed`` and ``kept`` (the words that stay,
-    joined by single spaces), with ``row`` (a struct of the carried columns of
-    ``docs``) before them if any are carried.
+    joined by single spaces).  If columns of ``docs`` are carried, ``row`` (a
+    struct of them) and ``text`` come first.
 
     A word goes if it lies in a run of ``window`` words that also occurs in a
     document with a smaller ``doc_id``.  Runs are judged on the texts as they
@@ -108,17 +110,17 @@ def remove_repeats(docs: DataFrame, *carried: str, window: int = 13) -> DataFram
     if window < PERIOD:
         raise ValueError(f"a window has at least {PERIOD} words")
     row = [F.struct(*carried).alias("row")] if carried else []
-    docs = docs.select(*row, F.col("doc_id").cast("bigint"), "text")
+    docs = docs.select(*row, bigint(docs, "doc_id"), "text")
     named = docs.where("doc_id IS NOT NULL")
-    texts = named.select("doc_id", "text")
 
-    found = _placed(texts, lambda row: anchors(words_of(row["text"]), window))
+    found = _placed(named.select("doc_id", "text"), lambda row: anchors(words_of(row["text"]), window))
     shared = _positions(_with_holders(found).where("met OR smallest < largest"), "shared")
-    found = _placed(texts.join(shared, "doc_id"),
+    # Here all columns are read, so that this join and the last share one shuffle.
+    found = _placed(named.join(shared, "doc_id"),
                     lambda row: windows_around(words_of(row["text"]), window, row["shared"]))
     repeated = _positions(_with_holders(found).where("NOT first OR smallest < doc_id"), "repeated")
 
-    own = [c for c in docs.columns if c != "text"]
+    own = [c for c in docs.columns if c != "text" or carried]
     kinds = ", ".join(f"{c} {docs.schema[c].dataType.simpleString()}" for c in own)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +150,7 @@ def _without(words: list[bytes], window: int, repeated: list[int]) -> tuple[int,
 def without_repeats(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` with repeated passages taken out of ``text`` and
     ``n_chars`` counted again.  Texts without any repeat stay as they are."""
-    cut = remove_repeats(docs, *docs.columns)
-    text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("row.text"))
+    cut = remove_repeats(docs, *(c for c in docs.columns if c not in ("text", "n_chars")))
+    text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
     new = {"text": text, "n_chars": F.length(text).cast("bigint")}
-    return cut.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
+    return cut.select(*[(new[c] if c in new else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablekit.llm.native import once, positions
+from tablekit.llm.native import bigint, once, positions
 from tablekit.runtime import stored
 
 K, S = 4, 2
@@ -94,18 +94,19 @@ def compare_edited(docs: DataFrame) -> DataFrame:
     taken.  A row without ``doc_id`` has no next document: nothing follows its
     first half, and ``near_next`` is null.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
-    half = F.floor(F.length("text") / 2).cast("int")
+    texts = docs.select(bigint(docs, "doc_id"), "text")
+    text = F.coalesce("text", F.lit(""))
+    half = F.floor(F.length(text) / 2).cast("int")
     named = texts.where("doc_id IS NOT NULL")
     follows = neighbours(named.groupBy("doc_id").agg(F.max(half).alias("half")))
     starts = (follows.withColumnRenamed("doc_id", "for_id").join(named, F.col("next_id") == F.col("doc_id"))
-              .select("for_id", "next_id", F.substring(F.col("text"), F.lit(1), F.col("half")).alias("start"))
+              .select("for_id", "next_id", F.substring(text, F.lit(1), F.col("half")).alias("start"))
               .groupBy("for_id").agg(F.min("next_id").alias("next_id"), F.min("start").alias("start")))
-    edited = F.concat(F.substring(F.col("text"), F.lit(1), F.length("text") - half),
+    edited = F.concat(F.substring(text, F.lit(1), F.length(text) - half),
                       F.coalesce(F.substring(F.col("start"), F.lit(1), half), F.lit("")))
     alone = texts.where("doc_id IS NULL").select("*", *[F.lit(None).cast(t).alias(c) for c, t in starts.dtypes])
     both = named.join(starts, F.col("doc_id") == F.col("for_id")).unionByName(alone).select(
-        "doc_id", "next_id", "text", edited.alias("edited"))
+        "doc_id", "next_id", text.alias("text"), edited.alias("edited"))
     printed = stored(both.select(
         "doc_id", "next_id", F.length("text").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
         sketch(F.col("text")).alias("own"), sketch(F.col("edited")).alias("changed")), "fingerprints")

@@ -141,6 +141,7 @@ def grade(docs: DataFrame, model: SeverityModel, *carried: str) -> DataFrame:
     Null and empty texts have no features and are harmless: severity 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    inside = "text" in carried
 
     def graded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, known = shared.value, {}
@@ -157,13 +158,14 @@ def grade(docs: DataFrame, model: SeverityModel, *carried: str) -> DataFrame:
 
         for batch in batches:
             for part in slices(batch):
-                above = model.above(np.array([score(t) for t in part["text"].to_pylist()]))
+                texts = part["row"].field("text") if inside else part["text"]
+                above = model.above(np.array([score(t) for t in texts.to_pylist()]))
                 grades = (above > 0.5).sum(1)
                 yield pa.RecordBatch.from_arrays(
                     [part["row"], pa.array(above.sum(1)), pa.array(grades.astype(np.int32)), pa.array(grades > 0)],
                     names=["row", "expected_severity", "grade", "toxic"])
 
-    rows = docs.select(F.struct(*carried).alias("row"), "text")
+    rows = docs.select(F.struct(*carried).alias("row"), *([] if inside else ["text"]))
     kind = rows.schema["row"].dataType.simpleString()
     return rows.mapInArrow(graded, f"row {kind}, expected_severity double, grade int, toxic boolean")
 

@@ -152,3 +152,11 @@ def test_empty_tables(docs):
     none = docs.limit(0)
     for job in (simhash.near_duplicates, passages.remove_repeats, quality.keep_good, syncmers.compare_edited):
         assert job(none).count() == 0
+
+
+def test_pipeline_steps_keep_the_columns(docs):
+    labels = docs.where("doc_id IS NOT NULL").select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"))
+    for step in (lambda d: toxicity.drop_toxic(d, labels), quality.keep_good, simhash.drop_near_duplicates, passages.without_repeats):
+        assert step(docs).dtypes == docs.dtypes
+    cut = {r.doc_id: r for r in passages.without_repeats(docs).where("doc_id IS NOT NULL").collect()}
+    assert cut[4].text == "" and cut[4].n_chars == 0 and cut[31].text == "  \n "
