@@ -30,6 +30,9 @@ MARKUP = re.compile(
     r"|<[!?/a-zA-Z][^>]*>", re.S | re.I)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
+#: Parts into which the pages of each host are dealt.
+HOST_PARTS = 64
+
 #: Elements that stand inside a line of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
@@ -156,6 +159,10 @@ def main_text(pages: DataFrame, least_importance: float = 0.3, enough_pages: int
     pages = pages.select("page_id", "url", "html", page_host(F.col("url")).alias("host"))
     dull = site_tree(pages).where((F.col("importance") < least_importance) & (F.col("n_pages") >= enough_pages)).groupBy(
         "host").agg(F.collect_set("path").alias("dull"))
+    # A host's pages are dealt into parts, and its few dull paths go to each, so
+    # the pages of a very large site do not meet in one task.
+    dull = dull.select("host", "dull", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))).alias("part"))
+    pages = pages.withColumn("part", F.pmod(F.xxhash64("url"), F.lit(HOST_PARTS)).cast("int"))
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,5 +175,5 @@ def main_text(pages: DataFrame, least_importance: float = 0.3, enough_pages: int
                                                  names=["page_id", "url", "text"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    return pages.join(dull, "host", "left").select("page_id", "url", "html", "dull").mapInArrow(
+    return pages.join(dull, ["host", "part"], "left").select("page_id", "url", "html", "dull").mapInArrow(
         texts, f"page_id {kind}, url string, text string")
