@@ -113,9 +113,15 @@ def remove_repeats(docs: DataFrame, *carried: str, window: int = 13) -> DataFram
     docs = docs.select(*row, bigint(docs, "doc_id"), "text")
     named = docs.where("doc_id IS NOT NULL")
 
-    found = _placed(named.select("doc_id", "text"), lambda row: anchors(words_of(row["text"]), window))
+    # A copy of an earlier text repeats it whole; only the first one is searched.
+    texts = docs.where("doc_id IS NOT NULL").select("doc_id", F.sha2("text", 256).alias("digest"))
+    firsts = texts.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
+    copies = texts.join(firsts, "digest").where("first_id < doc_id").select("doc_id", F.lit(True).alias("copy")).distinct()
+    searched = named.join(copies, "doc_id", "left_anti")
+
+    found = _placed(searched, lambda row: anchors(words_of(row["text"]), window))
     shared = _positions(_with_holders(found).where("met OR smallest < largest"), "shared")
-    # Here all columns are read, so that this join and the last share one shuffle.
+    # All columns are read each time, so that all joins share one shuffle.
     found = _placed(named.join(shared, "doc_id"),
                     lambda row: windows_around(words_of(row["text"]), window, row["shared"]))
     repeated = _positions(_with_holders(found).where("NOT first OR smallest < doc_id"), "repeated")
@@ -126,19 +132,22 @@ def remove_repeats(docs: DataFrame, *carried: str, window: int = 13) -> DataFram
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                rows = [_without(words_of(text), window, starts or ())
-                        for text, starts in zip(part["text"].to_pylist(), part["repeated"].to_pylist())]
+                rows = [_without(words_of(text), window, starts or (), copy)
+                        for text, starts, copy in zip(*(part[c].to_pylist() for c in ("text", "repeated", "copy")))]
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.string()))]
                 yield pa.RecordBatch.from_arrays(
                     [*(part[c] for c in own), *columns], names=[*own, "n_words", "n_removed", "kept"])
 
-    marked = named.join(repeated, "doc_id", "left").select(*docs.columns, "repeated").unionByName(
-        docs.where("doc_id IS NULL").withColumn("repeated", F.lit(None).cast("array<int>")))
+    marked = named.join(repeated, "doc_id", "left").join(copies, "doc_id", "left").select(
+        *docs.columns, "repeated", "copy").unionByName(docs.where("doc_id IS NULL").select(
+            "*", F.lit(None).cast("array<int>").alias("repeated"), F.lit(None).cast("boolean").alias("copy")))
     return marked.mapInArrow(cut, f"{kinds}, n_words bigint, n_removed bigint, kept string")
 
 
-def _without(words: list[bytes], window: int, repeated: list[int]) -> tuple[int, int, str]:
+def _without(words: list[bytes], window: int, repeated: list[int], copy: bool | None) -> tuple[int, int, str]:
     """Number of words, number removed and the text that stays."""
+    if copy and len(words) >= window:
+        return len(words), len(words), ""
     kept, end = [], 0
     for at in sorted(repeated):
         kept += words[end:at]
