@@ -35,13 +35,13 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 def anchors(words: list[bytes], window: int) -> Hashed:
-    """The anchors of a document.  Their hashes have 48 bits: a chance match
-    only costs the comparison of a window."""
+    """The anchors of a document.  Their hashes have 48 bits, the upper ones of
+    64: a chance match only costs the comparison of a window."""
     length = window - PERIOD + 1
     last = len(words) - length
     digest = xxhash.xxh64_intdigest
     starts = [at for block in range(0, last + 1, PERIOD) for shift in COVER if (at := block + shift) <= last]
-    return starts, [digest(b" ".join(words[at:at + length])) >> 16 for at in starts], [0] * len(starts)
+    return starts, [(digest(b" ".join(words[at:at + length])) >> 16 << 16) - (1 << 63) for at in starts], [0] * len(starts)
 
 
 def windows_around(words: list[bytes], window: int, shared: list[int]) -> Hashed:
@@ -54,14 +54,18 @@ def windows_around(words: list[bytes], window: int, shared: list[int]) -> Hashed
 
 
 def _placed(docs: DataFrame, hashed: Callable[[dict], Hashed]) -> DataFrame:
-    """``doc_id``, ``key``, ``more`` and ``at`` for all that ``hashed`` finds in a
-    row, with ``first`` and ``met``.
+    """What ``hashed`` finds in the rows, as one row for each key (``more``,
+    ``key``) of a document: ``at``, the first place that holds it, and
+    ``further``, the other places, null if there are none.
 
     Of the documents in a batch that hold a key, the one with the smallest id
     stands for all (``first``), and the others are settled.  ``met`` marks keys
     that another document of the batch holds too.
+
+    Columns that differ from row to row stand side by side: the shuffled rows
+    compress better that way.
     """
-    names = ["doc_id", "key", "more", "at", "first", "met"]
+    names = ["first", "met", "at", "more", "key", "doc_id", "further"]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -71,16 +75,28 @@ def _placed(docs: DataFrame, hashed: Callable[[dict], Hashed]) -> DataFrame:
                 doc = np.repeat(np.array([f[0] for f in found], np.int64), [len(f[1]) for f in found])
                 at, key, more = (np.array([x for f in found for x in f[i]], np.int64) for i in (1, 2, 3))
                 order = np.lexsort((doc, more, key))
-                doc, at, key, more = doc[order], at[order], key[order], more[order]
-                starts = np.flatnonzero(np.r_[len(key) > 0, (key[1:] != key[:-1]) | (more[1:] != more[:-1])])
+                doc, at, key, more = doc[order], at[order].astype(np.int32), key[order], more[order]
+                new_key = np.r_[len(key) > 0, (key[1:] != key[:-1]) | (more[1:] != more[:-1])][:len(key)]
+                leads = new_key | np.r_[True, doc[1:] != doc[:-1]][:len(key)]
+                further = _further(at, leads)
+                order, doc, at, key, more, new_key = (c[leads] for c in (order, doc, at, key, more, new_key))
+                starts = np.flatnonzero(new_key)
                 sizes = np.diff(np.r_[starts, len(key)])
                 smallest, largest = doc[starts], doc[starts + sizes - 1]
+                columns = [doc == np.repeat(smallest, sizes), np.repeat(smallest < largest, sizes), at, more, key, doc]
                 back = np.argsort(order)  # a document's rows together again: they compress well
-                columns = [doc, key, more, at.astype(np.int32), doc == np.repeat(smallest, sizes),
-                           np.repeat(smallest < largest, sizes)]
-                yield pa.RecordBatch.from_arrays([pa.array(c[back]) for c in columns], names=names)
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.array(c[back]) for c in columns), further.take(pa.array(back))], names=names)
+
+    return docs.mapInArrow(
+        rows, "first boolean, met boolean, at int, more bigint, key bigint, doc_id bigint, further array<int>")
+
 
-    return docs.mapInArrow(rows, "doc_id bigint, key bigint, more bigint, at int, first boolean, met boolean")
+def _further(at: np.ndarray, leads: np.ndarray) -> pa.ListArray:
+    """For each place that leads a run, the rest of the run; null if it is alone."""
+    rest = np.diff(np.r_[np.flatnonzero(leads), len(at)]) - 1
+    ends = np.r_[0, np.cumsum(rest)].astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(at[~leads]), mask=pa.array(rest == 0))
 
 
 def _with_holders(placed: DataFrame) -> DataFrame:
@@ -92,7 +108,8 @@ def _with_holders(placed: DataFrame) -> DataFrame:
 
 
 def _positions(rows: DataFrame, name: str) -> DataFrame:
-    return rows.groupBy("doc_id").agg(F.collect_list("at").alias(name))
+    places = F.concat(F.collect_list("at"), F.flatten(F.collect_list("further")))
+    return rows.groupBy("doc_id").agg(places.alias(name))
 
 
 def remove_repeats(docs: DataFrame, *carried: str, window: int = 13) -> DataFrame:

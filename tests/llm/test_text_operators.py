@@ -23,7 +23,8 @@ def made_up_texts() -> list[tuple[int | None, str | None]]:
     base, shared = text(300), text(20)
     rows = [base, base, base.replace("w1 ", "w2 ", 1), base + " tail", f"{text(40)} {shared} {text(9)}",
             f"{shared}\n{text(60)}\t{shared}", text(12), text(13), "", None, "  \n ", "one", "É x É", "A b C a B c",
-            "buy now\n" * 40, "a** b## " * 60, text(20_000), text(200), text(200)]
+            "buy now\n" * 40, "a** b## " * 60, text(20_000), text(200), text(200),
+            f"{text(30)} {'now buy ' * 30}{text(30)}"]
     return [(3 * i + 1, t) for i, t in enumerate(rows)] + [(None, base), (1, base)]
 
 
