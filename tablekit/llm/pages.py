@@ -4,9 +4,10 @@ The pages of a host are merged into one style tree: a node is a path of
 elements with their classes, and carries how often each form (the order of its
 child elements) and each content occurred there.  Its importance is the entropy
 of these over the pages, scaled to 0..1: a notice that reads the same everywhere
-has none.  Branches of low importance are taken out of every page, as are
-elements whose name or class says that they hold no main text (menus, adverts,
-forms, ...).  If a page marks its article, only what is inside counts.
+has none.  Copies of a page count as one: an article is no notice because many
+addresses show it.  Branches of low importance are taken out of every page, as
+are elements whose name or class says that they hold no main text (menus,
+adverts, forms, ...).  If a page marks its article, only what is inside counts.
 """
 
 from __future__ import annotations
@@ -118,7 +119,8 @@ def blocks_of(html: str | None) -> tuple[list[tuple[str, str]], dict[str, list[s
 
 def site_tree(pages: DataFrame) -> DataFrame:
     """``host``, ``path``, ``n_pages`` and ``importance`` of every node of every
-    host's style tree that holds text."""
+    host's style tree that holds text.  Pages of a host with the same blocks
+    count once."""
     def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
@@ -128,19 +130,20 @@ def site_tree(pages: DataFrame) -> DataFrame:
                     contents: dict[str, list[str]] = {}
                     for path, text in blocks:
                         contents.setdefault(path, []).append(text)
-                    rows += [(host, _key(path), _key(" ".join(children.get(path, ()))), _key("\n".join(texts)))
+                    page = _key("\n\n".join(text for _, text in blocks))
+                    rows += [(host, page, _key(path), _key(" ".join(children.get(path, ()))), _key("\n".join(texts)))
                              for path, texts in contents.items()]
-                columns = list(zip(*rows)) or [()] * 4
+                columns = list(zip(*rows)) or [()] * 5
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, pa.int64() if i else pa.string()) for i, c in enumerate(columns)],
-                    names=["host", "path", "form", "content"])
+                    names=["host", "page", "path", "form", "content"])
 
     seen = pages.where("host IS NOT NULL").select("host", "html").mapInArrow(
-        nodes, "host string, path bigint, form bigint, content bigint")
-    n = F.sum("count")
+        nodes, "host string, page bigint, path bigint, form bigint, content bigint")
+    n, pages_with = F.sum("count"), F.count_distinct("page").alias("count")
     entropy = (F.log(n) - F.sum(F.col("count") * F.log("count")) / n) / F.log(n)
     # A node's form and its content are one feature: it is as varied as both together.
-    return seen.groupBy("host", "path", "form", "content").count().groupBy("host", "path").agg(
+    return seen.groupBy("host", "path", "form", "content").agg(pages_with).groupBy("host", "path").agg(
         n.alias("n_pages"), F.when(n > 1, entropy).otherwise(1.0).alias("importance"))
 
 
@@ -153,8 +156,8 @@ def main_text(pages: DataFrame, least_importance: float = 0.3, enough_pages: int
 
     White space inside a block is one space; blocks follow each other in page
     order, parted by an empty line.  Null and empty pages have an empty text.  A
-    node counts as unimportant if at least ``enough_pages`` pages of the host have
-    it; pages without a host are judged alone.  Repeated rows stay.
+    node counts as unimportant if at least ``enough_pages`` different pages of the
+    host have it; pages without a host are judged alone.  Repeated rows stay.
     """
     pages = pages.select("page_id", "url", "html", page_host(F.col("url")).alias("host"))
     dull = site_tree(pages).where((F.col("importance") < least_importance) & (F.col("n_pages") >= enough_pages)).groupBy(

@@ -108,3 +108,13 @@ def test_page_text_leaves_out_what_a_site_repeats(spark):
     main = "Café {0}\n\nFirst line goes on\n\nSecond & last {0}"
     assert got == [*((n, main.format(n)) for n in range(6)), (10, "Told on every page\n\n" + main.format(10)), (11, ""), (12, ""),
                    (13, "Inside it"), (13, "x < y")]
+
+
+def test_page_text_keeps_an_article_under_many_addresses(spark):
+    # Made-up hosts: one shows a single page, the other mostly copies of one.
+    rows = [(n, f"https://one.example/{n}", PAGE.format(n=0)) for n in range(6)]
+    rows += [(100 + n, f"https://most.example/{n}", PAGE.format(n=max(n - 30, 0))) for n in range(40)]
+    got = {r.page_id: r.text for r in pages.main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    main = "Café {0}\n\nFirst line goes on\n\nSecond & last {0}"
+    assert got == {**{n: "Told on every page\n\n" + main.format(0) for n in range(6)},
+                   **{100 + n: main.format(max(n - 30, 0)) for n in range(40)}}
