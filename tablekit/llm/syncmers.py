@@ -7,8 +7,10 @@ has the same anchors in every document, wherever it stands; and of every
 ``K - S`` consecutive runs at least one is chosen.  A text is led in by empty
 words, which gives even a single word an anchor.
 
-The fingerprint keeps the smallest anchor hashes of the text.  From two such
-sketches follows an estimate of how much of one text's anchors the other has.
+The fingerprint keeps every anchor with its position.  Two texts are compared by
+their links: two anchors that follow each other, and how far apart they stand.
+A passage that both hold gives both the same links, wherever it stands and
+however long the texts are.
 """
 
 from __future__ import annotations
@@ -21,23 +23,20 @@ from tablekit.runtime import stored
 
 K, S = 4, 2
 
-#: Anchor hashes in a fingerprint.
-SKETCH = 32
-
 #: Words end at white space, and after each character of scripts that put none
 #: between words (Thai, Lao, kana, Han, Hangul).
 WORD_ENDS = r"[\x20\x09-\x0D]+|(?<=[฀-໿぀-ヿ㐀-鿿가-힯])"
 
 
 def anchors(text: Column) -> Column:
-    """The closed syncmers of a text: an array of (``position`` of the first
-    word, ``hash``), where positions under 0 count the empty words before it."""
+    """The closed syncmers of a text in order: an array of (``position`` of the
+    first word, ``hash``), where positions under 0 count the empty words before it."""
     def chosen(pairs: Column) -> Column:
         inner = K - S
-        runs = F.transform(positions(F.size(pairs) - inner), lambda i: F.struct(
-            (i - (K - 1)).alias("position"), F.hash(pairs[i], pairs[i + inner]).alias("hash"),
-            (F.least(pairs[i], pairs[i + inner]) <= F.least(*[pairs[i + j] for j in range(inner + 1)])).alias("closed")))
-        return F.transform(F.filter(runs, lambda r: r.closed), lambda r: F.struct(r.position, r.hash))
+        closed = F.filter(positions(F.size(pairs) - inner), lambda i: (
+            F.least(pairs[i], pairs[i + inner]) <= F.least(*[pairs[i + j] for j in range(inner + 1)])))
+        return F.transform(closed, lambda i: F.struct(
+            (i - (K - 1)).alias("position"), F.hash(pairs[i], pairs[i + inner]).alias("hash")))
 
     words = F.array_remove(F.split(F.coalesce(text, F.lit("")), WORD_ENDS), "")
     led_in = F.concat(F.array_repeat(F.lit(0).cast("bigint"), K - 1), F.transform(words, lambda w: F.xxhash64(w)))
@@ -46,26 +45,46 @@ def anchors(text: Column) -> Column:
     return once(pairs, chosen)
 
 
-def sketch(text: Column) -> Column:
-    """The smallest distinct anchor hashes of a text, in order."""
-    return F.slice(F.sort_array(F.array_distinct(anchors(text)["hash"])), 1, SKETCH)
+def as_text(found: Column) -> Column:
+    """Anchors as a string of nine hexadecimal digits each: how many words after
+    the one before it an anchor starts (the first: after position ``-K``), which
+    is one digit, and its hash."""
+    def digits(anchor: Column, i: Column) -> Column:
+        step = anchor.position - F.coalesce(F.get(found, i - 1).position, F.lit(-K))
+        return F.hex(F.shiftleft(step.cast("bigint"), 32).bitwiseOR(anchor.hash.cast("bigint").bitwiseAND(0xFFFFFFFF)))
+
+    return F.lower(F.array_join(F.transform(found, digits), ""))
+
 
+def links(found: Column) -> Column:
+    """The distinct links between the anchors of a text, without those that the
+    empty words before it take part in."""
+    def link(i: Column) -> Column:
+        return F.xxhash64(found[i].hash, found[i + 1].hash, found[i + 1].position - found[i].position)
 
-def as_text(hashes: Column) -> Column:
-    """A sketch as a string of eight hexadecimal digits for each hash."""
-    return F.array_join(F.transform(hashes, lambda h: F.lower(F.lpad(F.hex(h.cast("bigint").bitwiseAND(0xFFFFFFFF)), 8, "0"))), "")
+    inside = F.filter(positions(F.size(found) - 1), lambda i: found[i].position >= 0)
+    return F.array_distinct(F.transform(inside, link))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of the anchors of the text with fewer of them that the
-    other text has too, from 0 to 1; texts without words are alike."""
-    def shared(smallest: Column) -> Column:
-        common = F.size(F.array_intersect(F.array_intersect(smallest, a), b))
-        fewer = F.least(F.size(F.array_intersect(smallest, a)), F.size(F.array_intersect(smallest, b)))
-        return F.when(fewer > 0, common / fewer).otherwise(0.0)
+    """Share of the links of the text with fewer of them that the other text has
+    too, from 0 to 1.  ``a`` and ``b`` are structs of a text's ``anchors`` and
+    ``links``.  If a text is too short for a link, single anchors are compared;
+    texts without words are alike."""
+    def share(x: Column, y: Column) -> Column:
+        return F.size(F.array_intersect(x, y)) / F.least(F.size(x), F.size(y))
+
+    def hashes(x: Column) -> Column:
+        return F.array_distinct(x.anchors.hash)
+
+    return (F.when((F.size(a.links) > 0) & (F.size(b.links) > 0), share(a.links, b.links))
+            .when((F.size(a.anchors) > 0) & (F.size(b.anchors) > 0), share(hashes(a), hashes(b)))
+            .otherwise((F.size(a.anchors) == F.size(b.anchors)).cast("double")))
+
 
-    return F.when((F.size(a) == 0) & (F.size(b) == 0), F.lit(1.0)).otherwise(
-        once(F.slice(F.sort_array(F.array_union(a, b)), 1, SKETCH), shared))
+def fingerprint(text: Column) -> Column:
+    """A struct of the ``anchors`` and ``links`` of a text."""
+    return once(anchors(text), lambda x: F.struct(x.alias("anchors"), links(x).alias("links")))
 
 
 def neighbours(ids: DataFrame) -> DataFrame:
@@ -90,28 +109,30 @@ def compare_edited(docs: DataFrame) -> DataFrame:
 
     Columns: ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``,
     ``edited_fingerprint``, ``near_edited`` and ``near_next``.  Null texts count
-    as empty.  Where rows share a ``doc_id``, the smallest start among them is
-    taken.  A row without ``doc_id`` has no next document: nothing follows its
+    as empty.  Where rows share a ``doc_id``, the smallest text among them is the
+    next document.  A row without ``doc_id`` has no next document: nothing follows its
     first half, and ``near_next`` is null.
     """
     texts = docs.select(bigint(docs, "doc_id"), "text")
     text = F.coalesce("text", F.lit(""))
-    half = F.floor(F.length(text) / 2).cast("int")
+    half = F.floor(F.length("text") / 2).cast("int")
     named = texts.where("doc_id IS NOT NULL")
-    follows = neighbours(named.groupBy("doc_id").agg(F.max(half).alias("half")))
-    starts = (follows.withColumnRenamed("doc_id", "for_id").join(named, F.col("next_id") == F.col("doc_id"))
-              .select("for_id", "next_id", F.substring(text, F.lit(1), F.col("half")).alias("start"))
-              .groupBy("for_id").agg(F.min("next_id").alias("next_id"), F.min("start").alias("start")))
-    edited = F.concat(F.substring(text, F.lit(1), F.length(text) - half),
-                      F.coalesce(F.substring(F.col("start"), F.lit(1), half), F.lit("")))
-    alone = texts.where("doc_id IS NULL").select("*", *[F.lit(None).cast(t).alias(c) for c, t in starts.dtypes])
-    both = named.join(starts, F.col("doc_id") == F.col("for_id")).unionByName(alone).select(
-        "doc_id", "next_id", text.alias("text"), edited.alias("edited"))
-    printed = stored(both.select(
-        "doc_id", "next_id", F.length("text").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        sketch(F.col("text")).alias("own"), sketch(F.col("edited")).alias("changed")), "fingerprints")
-    following = printed.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("id")).agg(F.min("own").alias("following"))
-    return printed.join(following, F.col("next_id") == F.col("id"), "left").select(
-        "doc_id", "n_chars", "edited_sha256", as_text(F.col("own")).alias("fingerprint"),
-        as_text(F.col("changed")).alias("edited_fingerprint"), likeness(F.col("own"), F.col("changed")).alias("near_edited"),
-        F.when(F.col("following").isNotNull(), likeness(F.col("own"), F.col("following"))).alias("near_next"))
+    # The next text travels whole: its anchors take more room than its words.
+    follows = neighbours(named.select("doc_id").distinct())
+    nexts = (follows.withColumnRenamed("doc_id", "for_id").join(named, F.col("next_id") == F.col("doc_id"))
+             .groupBy("for_id").agg(F.min(text).alias("next")))
+    alone = texts.where("doc_id IS NULL").select("doc_id", text.alias("text"), F.lit(None).cast("string").alias("next"))
+    both = named.join(nexts, F.col("doc_id") == F.col("for_id")).select("doc_id", text.alias("text"), "next").unionByName(alone)
+    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half),
+                      F.coalesce(F.substring("next", F.lit(1), half), F.lit("")))
+
+    def compared(x: Column) -> Column:
+        return F.struct(as_text(x.own.anchors).alias("fingerprint"), as_text(x.changed.anchors).alias("edited_fingerprint"),
+                        likeness(x.own, x.changed).alias("near_edited"),
+                        F.when(x.following.isNotNull(), likeness(x.own, x.following)).alias("near_next"))
+
+    prints = F.struct(fingerprint(F.col("text")).alias("own"), fingerprint(F.col("edited")).alias("changed"),
+                      F.when(F.col("next").isNotNull(), fingerprint(F.col("next"))).alias("following"))
+    return both.withColumn("edited", edited).select(
+        "doc_id", F.length("text").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        once(prints, compared).alias("found")).select("doc_id", "n_chars", "edited_sha256", "found.*")

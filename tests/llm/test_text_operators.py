@@ -131,6 +131,25 @@ def test_edited_texts_and_fingerprints(docs):
             assert r.near_edited > 0.3
 
 
+def test_fingerprints_find_short_shared_passages(spark):
+    # Made-up words: a passage in two texts, a text inside a much longer one, and the same words in another order.
+    words = lambda start, n: [f"w{x}" for x in range(start, start + n)]
+    passage, inner = words(0, 50), words(1000, 200)
+    pairs = [(words(2000, 500) + passage + words(3000, 450), words(4000, 200) + passage + words(5000, 750)),
+             (words(10_000, 9000) + inner + words(30_000, 10_800), inner), (inner, words(6000, 200)),
+             (words(0, 400), [w for at in range(395, -1, -5) for w in words(at, 5)])]
+    frame = spark.createDataFrame([(" ".join(a), " ".join(b)) for a, b in pairs], "a string, b string")
+    prints = frame.select(syncmers.fingerprint(F.col("a")).alias("a"), syncmers.fingerprint(F.col("b")).alias("b"))
+    near = [r[0] for r in prints.select(syncmers.likeness(F.col("a"), F.col("b"))).collect()]
+    assert 0.03 < near[0] < 0.07 and near[1] == 1 and near[2] == 0 and near[3] < 0.2
+    for found, text in prints.select("a.anchors", syncmers.as_text(F.col("a.anchors"))).collect():
+        at, read = -syncmers.K, []
+        for i in range(0, len(text), 9):
+            at += int(text[i], 16)
+            read.append((at, int(text[i + 1:i + 9], 16)))
+        assert read == [(x.position, x.hash % 2**32) for x in found]
+
+
 def test_severity_on_held_out_texts(spark):
     # Made-up words; "bad..." ones stand for insults.
     r = np.random.default_rng(5)
