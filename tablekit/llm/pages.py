@@ -7,12 +7,14 @@ of these over the pages, scaled to 0..1: a notice that reads the same everywhere
 has none.  Copies of a page count as one: an article is no notice because many
 addresses show it.  Branches of low importance are taken out of every page, as
 are elements whose name or class says that they hold no main text (menus,
-adverts, forms, ...).  If a page marks its article, only what is inside counts.
+adverts, forms, ...).  Names do not count where they would take the main text
+itself: see ``misnamed``.  If a page marks its article, only what is inside counts.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -49,6 +51,11 @@ NO_MAIN_TEXT_NAMES = frozenset(
     "cookie cookies footer masthead menu nav navbar navigation newsletter notice notices pagination popup promo "
     "related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 
+#: Elements that hold a page's main text whatever their names say.
+NEVER_NAMED = frozenset("html body main".split())
+#: An article may be a comment on another one; no other name speaks against it.
+COMMENT_NAMES = frozenset("comment comments replies".split())
+
 
 def page_host(url: Column) -> Column:
     """The host of a URL in lower case; null if there is none."""
@@ -56,26 +63,31 @@ def page_host(url: Column) -> Column:
     return F.when(host != "", host)
 
 
+#: Elements, each with the words in its names that mark no main text.
+Around = tuple[tuple[int, frozenset[str]], ...]
+
+
 def blocks_of(html: str | None) -> tuple[list[tuple[str, str]], dict[str, list[str]]]:
     """The text blocks of a page, each with its path, in page order, and the
     child elements of every path.  Parts that by name hold no main text are out;
     of a page with an article, what is outside it."""
     html = html or ""
-    stack: list[tuple[str, str, bool]] = [("", "", True)]  # element, path, may hold main text
-    blocks: list[tuple[str, str, bool]] = []
+    # Element, path, may hold main text, the elements around it that a name speaks against, the article it is in.
+    stack: list[tuple[str, str, bool, Around, int]] = [("", "", True, (), 0)]
+    blocks: list[tuple[str, str, bool, Around, int]] = []
     children: dict[str, list[str]] = {}
-    articles, held, at = 0, [], 0
+    articles, opened, held, at = 0, 0, [], 0
 
     def flush() -> None:
         text = " ".join(unescape("".join(held)).split()) if held else ""
         if text and stack[-1][2]:
-            blocks.append((stack[-1][1], text, articles > 0))
+            blocks.append((stack[-1][1], text, articles > 0, *stack[-1][3:]))
         held.clear()
 
     def close(depth: int) -> None:
         nonlocal articles
         flush()
-        articles -= sum(element in ARTICLE for element, _, _ in stack[depth:])
+        articles -= sum(element in ARTICLE for element, *_ in stack[depth:])
         del stack[depth:]
 
     for found in MARKUP.finditer(html):
@@ -87,7 +99,7 @@ def blocks_of(html: str | None) -> tuple[list[tuple[str, str]], dict[str, list[s
             continue
         names = NAMED.findall(found[4]) if "=" in found[4] else ()
         words = " ".join(map("".join, names)).lower()
-        named = words and not NO_MAIN_TEXT_NAMES.isdisjoint(re.split(r"[^a-z]+", words))
+        named = NO_MAIN_TEXT_NAMES.intersection(re.split(r"[^a-z]+", words)) if words else None
         if found[2]:
             depth = next((d for d in range(len(stack) - 1, 0, -1) if stack[d][0] == element), 0)
             if depth:
@@ -104,17 +116,51 @@ def blocks_of(html: str | None) -> tuple[list[tuple[str, str]], dict[str, list[s
                 close(len(stack) - 1)
                 if element == "tr" and stack[-1][0] == "tr":
                     close(len(stack) - 1)
-            _, path, main = stack[-1]
+            _, path, main, around, article = stack[-1]
             children.setdefault(path, []).append(element)
             key = re.sub(r"\d+", "0", f"{element}.{'.'.join(words.split())}" if words else element)
             in_article_header = element == "header" and articles > 0
-            main = main and not named and element not in NO_MAIN_TEXT and (element != "header" or in_article_header)
+            main = main and element not in NO_MAIN_TEXT and (element != "header" or in_article_header)
             articles += element in ARTICLE
-            stack.append((element, f"{path}/{key}", main))
+            opened += 1
+            if element == "article":
+                named = named and named & COMMENT_NAMES
+                article = article or (0 if named else opened)
+            if named and element not in NEVER_NAMED:
+                around = (*around, (opened, named))
+            stack.append((element, f"{path}/{key}", main, around, article))
     held.append(html[at:])
     flush()
+    if any(b[3] for b in blocks):
+        wrong = misnamed(blocks)
+        blocks = [b for b in blocks if all(element in wrong for element, _ in b[3])]
     inside = any(b[2] for b in blocks)
-    return [(path, text) for path, text, own in blocks if own or not inside], children
+    return [(path, text) for path, text, own, *_ in blocks if own or not inside], children
+
+
+def misnamed(blocks: list[tuple[str, str, bool, Around, int]]) -> set[int]:
+    """The elements whose names do not count, as they hold most of the main text.
+
+    That is the text of the page's article if it marks one, and else all text.
+    An element may hold most of it alone, or together with others for which the
+    same word speaks: page builders call every part of a text a widget.
+    """
+    only = {b[4] for b in blocks} - {0}
+    if len(only) == 1:
+        blocks = [b for b in blocks if b[4]]
+    half = sum(len(b[1]) for b in blocks) / 2
+    blocks = [b for b in blocks if b[3]]
+    if sum(len(b[1]) for b in blocks) <= half:
+        return set()
+    held: Counter[int] = Counter()
+    for _, text, _, around, _ in blocks:
+        held.update({element: len(text) for element, _ in around})
+    wrong = {element for element, size in held.items() if size > half}
+    said: Counter[str] = Counter()
+    for _, text, _, around, _ in blocks:
+        said.update({word: len(text) for element, words in around if element not in wrong for word in words})
+    common = {word for word, size in said.items() if size > half}
+    return wrong | {element for b in blocks for element, words in b[3] if words <= common}
 
 
 def site_tree(pages: DataFrame) -> DataFrame:

@@ -118,3 +118,18 @@ def test_page_text_keeps_an_article_under_many_addresses(spark):
     main = "Café {0}\n\nFirst line goes on\n\nSecond & last {0}"
     assert got == {**{n: "Told on every page\n\n" + main.format(0) for n in range(6)},
                    **{100 + n: main.format(max(n - 30, 0)) for n in range(40)}}
+
+
+@pytest.mark.parametrize("around", [
+    '<body class="no-sidebar">{}</body>', '<div class="elementor-widget">{}</div>', '<main id="search-results">{}</main>',
+    '<article class="tag-ads">{}</article>', '<div class="has-sidebar"><article>{}</article></div><div>' + "Links " * 90 + "</div>"])
+def test_names_around_the_main_text_do_not_remove_it(around):
+    text = "Long enough to be the main text. " * 3
+    page = around.format(f'<p>{text}</p><div class="ad">Buy</div><div id="comments"><article class="comment">Nice!</article></div>')
+    assert [b for _, b in pages.blocks_of(page)[0]] == [text.strip()]
+
+
+def test_parts_of_a_text_may_share_a_name():
+    parts = [f"Part {n} of the text" for n in range(5)]
+    page = "".join(f'<div class="builder-widget"><p>{p}</p></div>' for p in parts) + '<div class="sidebar widget">Links</div>'
+    assert [b for _, b in pages.blocks_of(page)[0]] == parts
