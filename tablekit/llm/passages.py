@@ -11,7 +11,8 @@ that several documents hold are extended to full length and compared.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,9 @@ from tablekit.llm.tokens import slices
 #: A perfect difference cover: every difference modulo 7 is one of two members.
 PERIOD, COVER = 7, (0, 1, 3)
 
+#: What ``words_of`` finds, in a text.
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
+
 #: Positions of a document and the two halves of the hash of what starts there.
 Hashed = tuple[list[int], list[int], list[int]]
 
@@ -116,7 +120,8 @@ def remove_repeats(docs: DataFrame, *carried: str, window: int = 13) -> DataFram
     """Every row of ``docs`` without the words of repeated passages: columns
     ``doc_id``, ``n_words``, ``n_removed`` and ``kept`` (the words that stay,
     joined by single spaces).  If columns of ``docs`` are carried, ``row`` (a
-    struct of them) and ``text`` come first.
+    struct of them) comes first, and last ``rest``: the text as it was, line breaks
+    and indentation included, without the passages.
 
     A word goes if it lies in a run of ``window`` words that also occurs in a
     document with a smaller ``doc_id``.  Runs are judged on the texts as they
@@ -143,40 +148,69 @@ def remove_repeats(docs: DataFrame, *carried: str, window: int = 13) -> DataFram
                     lambda row: windows_around(words_of(row["text"]), window, row["shared"]))
     repeated = _positions(_with_holders(found).where("NOT first OR smallest < doc_id"), "repeated")
 
-    own = [c for c in docs.columns if c != "text" or carried]
+    own = [c for c in docs.columns if c != "text"]
+    new = {"n_words": pa.int64(), "n_removed": pa.int64(), "kept": pa.string()} | ({"rest": pa.string()} if carried else {})
     kinds = ", ".join(f"{c} {docs.schema[c].dataType.simpleString()}" for c in own)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                rows = [_without(words_of(text), window, starts or (), copy)
-                        for text, starts, copy in zip(*(part[c].to_pylist() for c in ("text", "repeated", "copy")))]
-                columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.string()))]
-                yield pa.RecordBatch.from_arrays(
-                    [*(part[c] for c in own), *columns], names=[*own, "n_words", "n_removed", "kept"])
+                rows = []
+                for text, starts, copy in zip(*(part[c].to_pylist() for c in ("text", "repeated", "copy"))):
+                    words = words_of(text)
+                    gone = _removed(len(words), window, starts or (), copy)
+                    rows.append((len(words), sum(end - start for start, end in gone), _kept(words, gone),
+                                 _rest(text, gone) if carried else None))
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows), new.values())]
+                yield pa.RecordBatch.from_arrays([*(part[c] for c in own), *columns], names=[*own, *new])
 
     marked = named.join(repeated, "doc_id", "left").join(copies, "doc_id", "left").select(
         *docs.columns, "repeated", "copy").unionByName(docs.where("doc_id IS NULL").select(
             "*", F.lit(None).cast("array<int>").alias("repeated"), F.lit(None).cast("boolean").alias("copy")))
-    return marked.mapInArrow(cut, f"{kinds}, n_words bigint, n_removed bigint, kept string")
+    return marked.mapInArrow(cut, f"{kinds}, n_words bigint, n_removed bigint, kept string{', rest string' if carried else ''}")
 
 
-def _without(words: list[bytes], window: int, repeated: list[int], copy: bool | None) -> tuple[int, int, str]:
-    """Number of words, number removed and the text that stays."""
-    if copy and len(words) >= window:
-        return len(words), len(words), ""
-    kept, end = [], 0
+def _removed(n_words: int, window: int, repeated: Iterable[int], copy: bool | None) -> list[tuple[int, int]]:
+    """The ranges of words to cut, in order and apart from each other."""
+    if copy and n_words >= window:
+        return [(0, n_words)]
+    gone: list[tuple[int, int]] = []
     for at in sorted(repeated):
-        kept += words[end:at]
-        end = at + window
-    kept += words[end:]
-    return len(words), len(words) - len(kept), b" ".join(kept).decode()
+        start = gone.pop()[0] if gone and at <= gone[-1][1] else at
+        gone.append((start, at + window))
+    return gone
+
+
+def _kept(words: list[bytes], gone: list[tuple[int, int]]) -> str:
+    kept, at = [], 0
+    for start, end in gone:
+        kept += words[at:start]
+        at = end
+    return b" ".join(kept + words[at:]).decode()
+
+
+def _rest(text: str | None, gone: list[tuple[int, int]]) -> str | None:
+    """The text without ranges of its words.  Of the white space on both sides of
+    a range, the side with more line breaks stays."""
+    if not gone:
+        return text
+    spans = [word.span() for word in WORD.finditer(text)]
+    if gone == [(0, len(spans))]:
+        return ""
+    rest, at = [], 0
+    for start, end in gone:
+        before = spans[start - 1][1] if start else 0
+        after = spans[end][0] if end < len(spans) else len(text)
+        left, right = text[before:spans[start][0]], text[spans[end - 1][1]:after]
+        keep_left = start == 0 or (end < len(spans) and left.count("\n") > right.count("\n"))
+        rest += [text[at:before], left if keep_left else right]
+        at = after
+    return "".join(rest) + text[at:]
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` with repeated passages taken out of ``text`` and
-    ``n_chars`` counted again.  Texts without any repeat stay as they are."""
+    ``n_chars`` counted again.  All else stays as it is, white space included."""
     cut = remove_repeats(docs, *(c for c in docs.columns if c not in ("text", "n_chars")))
-    text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
-    new = {"text": text, "n_chars": F.length(text).cast("bigint")}
+    new = {"text": F.col("rest"), "n_chars": F.length("rest").cast("bigint")}
     return cut.select(*[(new[c] if c in new else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])

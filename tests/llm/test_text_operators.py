@@ -97,6 +97,15 @@ def test_repeated_passages_match_all_windows(docs):
     assert passages.without_repeats(docs).columns == docs.columns
 
 
+def test_cut_texts_keep_their_lines(spark):
+    # Made-up texts that share a passage of 13 words.
+    passage = " ".join(f"p{n}" for n in range(13))
+    texts = [passage, f"def f():\n    a\n\n    b {passage}\n\tc  d\n", f"{passage} a\n b", f"a\n\n{passage} z\n{passage}\n", "a\n b  c"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert [r.text for r in passages.without_repeats(frame).orderBy("doc_id").collect()] == [
+        passage, "def f():\n    a\n\n    b\n\tc  d\n", "a\n b", "a\n\nz\n", "a\n b  c"]
+
+
 def test_quality_measures_match_plain_counts(docs):
     for r in quality.judged(docs, "text").collect():
         text = r.row.text or ""
