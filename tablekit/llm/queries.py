@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.llm import bpe, packing, pages, passages, quality, simhash, syncmers, toxicity, wavelet
-from tablekit.llm.tokens import default_tokenizer
+from tablekit.llm import bpe, packing, pages, passages, quality, ranked_bpe, simhash, syncmers, toxicity, wavelet
+from tablekit.llm.tokens import default_tokenizer, tokenizer_path
 from tablekit.runtime import fresh_path, prepare_session
 from tablekit.tables import read_table
 
@@ -68,3 +68,9 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_path(spark, "token-files")
     wavelet.write_shards(_documents(spark, data_dir), path, default_tokenizer())
     return wavelet.read_documents(spark, path)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's token ids by a rank file and of the bytes decoded from them."""
+    coded = ranked_bpe.encode_and_decode(_documents(spark, data_dir), tokenizer_path("byte_bpe_multi_50k.tiktoken"))
+    return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -34,9 +34,13 @@ def byte_characters() -> dict[str, int]:
     return {chr(b if b in printable else next(other)): b for b in range(256)}
 
 
+def tokenizer_path(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def default_tokenizer() -> str:
-    """The byte-level vocabulary file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return tokenizer_path("byte_bpe_50k.json")
 
 
 def chunks_of(text: str) -> list:
@@ -52,30 +56,33 @@ def chunks_of(text: str) -> list:
 class ChunkEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
-    ``encode_new`` gives the ids of many strings at once.  At most ``limit``
-    chunks stay in memory; which ones do affects speed only.
+    ``encode_new`` gives the ids of many strings at once.  Once ``limit`` chunks
+    are known, they are set aside and only those that occur again come back, so
+    at most about twice as many stay in memory: the ones in use.
     """
 
-    def __init__(self, encode_new: Callable[[list[str]], list[bytes]], limit: int = 1_000_000):
+    def __init__(self, encode_new: Callable[[list[str]], list[bytes]], limit: int = 500_000):
         self._encode_new = encode_new
         self._limit = limit
         self._known: dict = {}
+        self._aside: dict = {}
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """Ids of each text; a null text counts as empty and has none."""
         split = [chunks_of(t) if t else [] for t in texts]
         found = [list(map(self._known.get, parts)) for parts in split]
         lacking = [i for i, ids in enumerate(found) if None in ids]
-        new = list({c for i in lacking for c, ids in zip(split[i], found[i]) if ids is None})
-        if new:
+        unknown = {c for i in lacking for c, ids in zip(split[i], found[i]) if ids is None}
+        back = self._aside.keys() & unknown
+        self._known.update((c, self._aside[c]) for c in back)
+        if new := list(unknown - back):
             strings = [c[0] if isinstance(c, tuple) else " " + c for c in new]
             self._known.update(zip(new, self._encode_new(strings)))
         for i in lacking:
             found[i] = map(self._known.__getitem__, split[i])
         out = [b"".join(ids) for ids in found]
         if len(self._known) > self._limit:
-            for chunk in new:
-                del self._known[chunk]
+            self._aside, self._known = self._known, {}
         return out
 
 
