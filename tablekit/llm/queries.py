@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.llm import bpe, packing, pages, passages, quality, ranked_bpe, simhash, syncmers, toxicity, wavelet
+from tablekit.llm import alignment, bpe, packing, pages, passages, quality, ranked_bpe, simhash, syncmers, toxicity, wavelet
 from tablekit.llm.tokens import default_tokenizer, tokenizer_path
 from tablekit.runtime import fresh_path, prepare_session
 from tablekit.tables import read_table
@@ -74,3 +74,12 @@ def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids by a rank file and of the bytes decoded from them."""
     coded = ranked_bpe.encode_and_decode(_documents(spark, data_dir), tokenizer_path("byte_bpe_multi_50k.tiktoken"))
     return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far two tokenizers cut each document alike, and how usual the pairs of
+    tokens are that end together."""
+    aligned = alignment.align(_documents(spark, data_dir), default_tokenizer(), tokenizer_path("piece_bpe_32k.model"))
+    scores = alignment.link_scores(aligned, alignment.linked_pairs(aligned))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return scores.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))

@@ -18,7 +18,7 @@ from functools import lru_cache
 import regex
 
 #: A space with other than white space on both sides.
-_BOUNDARY = re.compile(r"(?<=\S) (?=\S)")
+BOUNDARY = re.compile(r"(?<=\S) (?=\S)")
 
 
 #: Where byte-level vocabularies of this family cut a text into words.
@@ -43,33 +43,41 @@ def default_tokenizer() -> str:
     return tokenizer_path("byte_bpe_50k.json")
 
 
-def chunks_of(text: str) -> list:
+def chunks_of(text: str, after_space: bool = False) -> list:
     """The chunks of a text: a string for a chunk that follows a space, a
-    one-item tuple for the first, which follows none."""
+    one-item tuple for the first, unless that follows one too."""
     parts = text.split(" ")
     if "" in parts or " ".join(map(str.strip, parts)) != text:
-        parts = _BOUNDARY.split(text)
-    parts[0] = (parts[0],)
+        parts = BOUNDARY.split(text)
+    if not after_space:
+        parts[0] = (parts[0],)
     return parts
 
 
 class ChunkEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
-    ``encode_new`` gives the ids of many strings at once.  Once ``limit`` chunks
+    ``encode_new`` gives the ids of many strings at once; where something else than
+    ids is kept of a chunk, ``parts`` gives it.  With ``after_space``, texts are read
+    as if a space stood before them.  Once ``limit`` chunks
     are known, they are set aside and only those that occur again come back, so
     at most about twice as many stay in memory: the ones in use.
     """
 
-    def __init__(self, encode_new: Callable[[list[str]], list[bytes]], limit: int = 500_000):
+    def __init__(self, encode_new: Callable[[list[str]], list], limit: int = 500_000, after_space: bool = False):
         self._encode_new = encode_new
         self._limit = limit
+        self._after_space = after_space
         self._known: dict = {}
         self._aside: dict = {}
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """Ids of each text; a null text counts as empty and has none."""
-        split = [chunks_of(t) if t else [] for t in texts]
+        return [b"".join(parts) for parts in self.parts(texts)]
+
+    def parts(self, texts: Sequence[str | None]) -> list[list]:
+        """What is known of each text's chunks, in order."""
+        split = [chunks_of(t, self._after_space) if t else [] for t in texts]
         found = [list(map(self._known.get, parts)) for parts in split]
         lacking = [i for i, ids in enumerate(found) if None in ids]
         unknown = {c for i in lacking for c, ids in zip(split[i], found[i]) if ids is None}
@@ -79,17 +87,17 @@ class ChunkEncoder:
             strings = [c[0] if isinstance(c, tuple) else " " + c for c in new]
             self._known.update(zip(new, self._encode_new(strings)))
         for i in lacking:
-            found[i] = map(self._known.__getitem__, split[i])
-        out = [b"".join(ids) for ids in found]
+            found[i] = list(map(self._known.__getitem__, split[i]))
         if len(self._known) > self._limit:
             self._aside, self._known = self._known, {}
-        return out
+        return found
 
 
-def library_encoder(tokenizer_file: str) -> ChunkEncoder:
-    """A ``ChunkEncoder`` over the tokenizers library and one of its files.
+def library_ids(tokenizer_file: str, special_tokens: bool = True) -> Callable[[str], bytes]:
+    """Encodes single strings with the tokenizers library and one of its files.
+    Without ``special_tokens``, their strings are ordinary text.
 
-    For byte-level files, new chunks are cut into words here and go straight to
+    For byte-level files, strings are cut into words here and go straight to
     the library's model, which takes half the time of a full call for each.
     """
     from tokenizers import Tokenizer
@@ -97,10 +105,11 @@ def library_encoder(tokenizer_file: str) -> ChunkEncoder:
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    tokenizer.encode_special_tokens = not special_tokens
     content = json.loads(tokenizer.to_str())
     cutter = content["pre_tokenizer"] or {}
     plain = (cutter.get("type"), cutter.get("use_regex"), cutter.get("add_prefix_space")) == ("ByteLevel", True, False)
-    special = [t["content"] for t in content["added_tokens"]]
+    special = [t["content"] for t in content["added_tokens"]] if special_tokens else []
     words, model = regex.compile(WORDS), tokenizer.model
     characters = {b: c for c, b in byte_characters().items()}
 
@@ -129,6 +138,12 @@ def library_encoder(tokenizer_file: str) -> ChunkEncoder:
             found = [i for word in words.findall(text) for i in word_ids(word)]
         return array("I", found).tobytes()
 
+    return ids
+
+
+def library_encoder(tokenizer_file: str) -> ChunkEncoder:
+    """A ``ChunkEncoder`` over the tokenizers library and one of its files."""
+    ids = library_ids(tokenizer_file)
     return ChunkEncoder(lambda strings: [ids(s) for s in strings])
 
 
