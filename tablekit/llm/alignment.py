@@ -84,7 +84,7 @@ class TwoTokenizers:
         self._a_sizes = np.zeros(max(a_bytes) + 1, np.int64)
         self._a_sizes[list(a_bytes)] = list(map(len, a_bytes.values()))
         self._b_sizes = np.array(list(map(len, self._b_bytes)), np.int64)
-        self._words = ChunkEncoder(self._new_words, after_space=True)
+        self._words = ChunkEncoder(self._new_words, limit=150_000, after_space=True)
 
     def _new_words(self, strings: list[str]) -> list:
         """For each string the packed fragment, or False if its pieces don't spell it."""
