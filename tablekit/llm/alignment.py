@@ -7,13 +7,14 @@ earlier, then closed groups, then tokens whose group is still open.  Fragments o
 neighbouring ranges join to that of both, in any order of joining.  So the ranges of
 a very long text are encoded in different tasks and joined in rounds.
 
-Tokens never reach across a single space between two words.  A word's tokens and groups
-are therefore the same everywhere, and every task remembers them.
+Tokens never reach across a single space between two words, so a range can be
+encoded with no more of the text around it than up to the next such space.
 """
 
 from __future__ import annotations
 
-import json
+import re
+from array import array
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from functools import reduce
@@ -23,12 +24,17 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tablekit.llm.tokens import BOUNDARY, ChunkEncoder, byte_characters, library_ids, slices
-from tablekit.runtime import stored
+from tablekit.llm.ranked_bpe import read_ranks, worker_codec
+from tablekit.llm.tokens import BOUNDARY, WORDS, slices
+from tablekit.runtime import fresh_path
+
+#: White space that is too long for the pattern matcher of the tiktoken library.
+LONG_GAP = re.compile(r"\s{1000}")
 
 #: Fragments that one round of joining puts together.
 JOINED_AT_ONCE = 16
@@ -56,9 +62,11 @@ class Fragment(NamedTuple):
     def of(cls, a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray, start: int, end: int) -> Fragment:
         """The fragment of the bytes after ``start`` up to ``end``, given where each token ends."""
         in_a, in_b = (slice(*np.searchsorted(ends, [start, end], "right")) for ends in (a_ends, b_ends))
-        a_ends, b_ends = a_ends[in_a], b_ends[in_b]
-        common = np.intersect1d(a_ends, b_ends, assume_unique=True)
-        until = np.column_stack([np.searchsorted(ends, common, "right") for ends in (a_ends, b_ends)])
+        a_ends, b_ends = a_ends[in_a] - start, b_ends[in_b] - start
+        ends = np.zeros(end - start + 1, np.uint8)
+        ends[a_ends] = 1
+        ends[b_ends] += 1
+        until = np.column_stack([np.flatnonzero(ends[own] == 2) + 1 for own in (a_ends, b_ends)])
         return cls(a[in_a], b[in_b], np.diff(until, axis=0, prepend=0).astype("<u4"))
 
     def packed(self) -> tuple[bytes, bytes, bytes]:
@@ -72,45 +80,38 @@ class Fragment(NamedTuple):
 class TwoTokenizers:
     """A byte-level vocabulary (a) and a piece vocabulary (b) over the same texts."""
 
-    def __init__(self, byte_file: str, piece_file: str):
-        self._a_ids = library_ids(byte_file, special_tokens=False)
-        with open(byte_file, encoding="utf-8") as file:
-            vocabulary = json.load(file)["model"]["vocab"]
-        to_byte = byte_characters()
-        a_bytes = {i: bytes(map(to_byte.get, token)) for token, i in vocabulary.items() if to_byte.keys() >= set(token)}
+    def __init__(self, rank_file: str, piece_file: str):
+        a_bytes = read_ranks(rank_file)
+        self._a = tiktoken.Encoding("ranked", pat_str=WORDS, mergeable_ranks={t: i for i, t in enumerate(a_bytes)}, special_tokens={})
+        self._rank_file = rank_file
         self._b = SentencePieceProcessor(model_file=piece_file)
         self._b_bytes = [bytes([int(piece[1:-1], 16)]) if self._b.is_byte(i) else piece.replace("▁", " ").encode()
                          for i, piece in enumerate(map(self._b.id_to_piece, range(self._b.get_piece_size())))]
-        self._a_sizes = np.zeros(max(a_bytes) + 1, np.int64)
-        self._a_sizes[list(a_bytes)] = list(map(len, a_bytes.values()))
-        self._b_sizes = np.array(list(map(len, self._b_bytes)), np.int64)
-        self._words = ChunkEncoder(self._new_words, limit=150_000, after_space=True)
-
-    def _new_words(self, strings: list[str]) -> list:
-        """For each string the packed fragment, or False if its pieces don't spell it."""
-        a = list(map(self._a_ids, strings))
-        b = self._b.encode([s[1:] for s in strings], num_threads=1)
-        spelt = [b"".join(map(self._b_bytes.__getitem__, ids)) == s.encode() for ids, s in zip(b, strings)]
-        a = [x if good else b"" for x, good in zip(a, spelt)]
-        b = [np.array(x if good else [], "<u4").tobytes() for x, good in zip(b, spelt)]
-        every = self._fragment(b"".join(a), b"".join(b))
-        # The strings were aligned as one text; now each takes its groups.
-        ends = np.cumsum([len(x) // 4 for x in a])
-        cuts = np.searchsorted(np.cumsum(every.groups[:, 0], dtype=np.int64), ends, "right") * 8
-        groups = every.groups.tobytes()
-        return [(x, y, groups[start:end]) if good else False
-                for x, y, good, (start, end) in zip(a, b, spelt, pairwise([0, *cuts.tolist()]))]
+        self._a_sizes, self._b_sizes = (np.array(list(map(len, tokens)), np.int64) for tokens in (a_bytes, self._b_bytes))
+
+    def _a_ids(self, text: str) -> list[int]:
+        if LONG_GAP.search(text):  # the library gives up on these
+            return worker_codec(self._rank_file)[0].ids([text])[0]
+        return self._a.encode_ordinary(text)
+
+    def whole(self, texts: Sequence[str | None]) -> list[tuple[bytes, bytes, bytes]]:
+        """The packed fragment of each text; empty where the pieces don't spell it."""
+        a, b = [], []
+        for text, ids in zip(texts, self._b.encode([t or "" for t in texts], num_threads=1)):
+            spelt = text and b"".join(map(self._b_bytes.__getitem__, ids)) == (" " + text).encode()
+            a.append(array("I", self._a_ids(" " + text)).tobytes() if spelt else b"")
+            b.append(array("I", ids).tobytes() if spelt else b"")
+        # The texts are aligned as one; then each takes its groups.
+        groups = self._fragment(b"".join(a), b"".join(b)).groups
+        cuts = np.searchsorted(np.cumsum(groups[:, 0], dtype=np.int64), np.cumsum([len(x) // 4 for x in a]), "right") * 8
+        packed = groups.tobytes()
+        return [(x, y, packed[start:end]) for x, y, (start, end) in zip(a, b, pairwise([0, *cuts.tolist()]))]
 
     def _fragment(self, a: bytes, b: bytes, start: int = 0, end: int | None = None) -> Fragment:
         a, b = np.frombuffer(a, "<u4"), np.frombuffer(b, "<u4")
         a_ends, b_ends = np.cumsum(self._a_sizes[a]), np.cumsum(self._b_sizes[b])
         return Fragment.of(a, b, a_ends, b_ends, start, int(a_ends[-1]) if end is None and len(a) else end or 0)
 
-    def whole(self, texts: Sequence[str | None]) -> list[tuple[bytes, bytes, bytes]]:
-        """The packed fragment of each text; empty where the pieces don't spell it."""
-        return [tuple(map(b"".join, zip(*parts))) if parts and False not in parts else (b"", b"", b"")
-                for parts in self._words.parts(texts)]
-
     def ranges(self, texts: Sequence[str], starts: Sequence[int], ends: Sequence[int]) -> list[tuple[bytes, bytes, bytes]]:
         """The packed fragments of byte ranges, each in a text around it."""
         return [self._fragment(a, b, start, end).packed() if a else (b"", b"", b"")
@@ -147,7 +148,14 @@ def _columns(names: str, first: Sequence[pa.Array], fragments: list[tuple[bytes,
     return pa.RecordBatch.from_arrays(columns, names=names.split())
 
 
-def align(docs: DataFrame, byte_file: str, piece_file: str, range_size: int = 32_768) -> DataFrame:
+def _stored(frame: DataFrame, label: str) -> DataFrame:
+    """``frame`` written to the shared scratch folder, tightly packed, and read again."""
+    path = fresh_path(frame.sparkSession, label)
+    frame.write.option("compression", "zstd").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def align(docs: DataFrame, rank_file: str, piece_file: str, range_size: int = 32_768) -> DataFrame:
     """The tokens of both tokenizers and their groups for every row of ``docs``
     (see ``ALIGNED``), as a stored table.
 
@@ -159,16 +167,16 @@ def align(docs: DataFrame, byte_file: str, piece_file: str, range_size: int = 32
     is_long = F.coalesce(F.length("text") > range_size, F.lit(False))
 
     def short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = worker_pair(byte_file, piece_file)
+        pair = worker_pair(rank_file, piece_file)
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, 64):
                 yield _columns("doc_id a b groups", [part["doc_id"]], pair.whole(part["text"].to_pylist()))
 
     whole = docs.where(~is_long).mapInArrow(short, ALIGNED)
-    return stored(whole.unionByName(_align_long(docs.where(is_long), byte_file, piece_file, range_size)), "aligned")
+    return _stored(whole.unionByName(_align_long(docs.where(is_long), rank_file, piece_file, range_size)), "aligned")
 
 
-def _align_long(docs: DataFrame, byte_file: str, piece_file: str, range_size: int) -> DataFrame:
+def _align_long(docs: DataFrame, rank_file: str, piece_file: str, range_size: int) -> DataFrame:
     spark = docs.sparkSession
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,7 +189,7 @@ def _align_long(docs: DataFrame, byte_file: str, piece_file: str, range_size: in
                                                  names=["row", "doc_id", "n", "text", "start", "end"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = worker_pair(byte_file, piece_file)
+        pair = worker_pair(rank_file, piece_file)
         for batch in batches:
             for part in slices(batch, 16):
                 found = pair.ranges(*(part[c].to_pylist() for c in ("text", "start", "end")))
@@ -194,7 +202,7 @@ def _align_long(docs: DataFrame, byte_file: str, piece_file: str, range_size: in
         a, b, groups = reduce(Fragment.then, fragments).packed() if spelt else (b"", b"", b"")
         return rows[["row", "doc_id"]].iloc[:1].assign(n=rows["n"].iat[0] // JOINED_AT_ONCE, a=[a], b=[b], groups=[groups])
 
-    ranges = stored(docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
+    ranges = _stored(docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
         cut, "row bigint, doc_id bigint, n bigint, text string, start bigint, end bigint"), "text-ranges")
     last = ranges.agg(F.max("n")).first()[0] or 0
     schema = "row bigint, doc_id bigint, n bigint, a binary, b binary, groups binary"

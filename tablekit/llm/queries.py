@@ -79,7 +79,8 @@ def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far two tokenizers cut each document alike, and how usual the pairs of
     tokens are that end together."""
-    aligned = alignment.align(_documents(spark, data_dir), default_tokenizer(), tokenizer_path("piece_bpe_32k.model"))
+    files = tokenizer_path("byte_bpe_50k.tiktoken"), tokenizer_path("piece_bpe_32k.model")
+    aligned = alignment.align(_documents(spark, data_dir), *files)
     scores = alignment.link_scores(aligned, alignment.linked_pairs(aligned))
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return scores.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))

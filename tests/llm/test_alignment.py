@@ -10,17 +10,18 @@ from tokenizers import Tokenizer
 from tablekit.llm import alignment, tokens
 from tablekit.llm.bpe import BytePairCodec
 
-FILES = tokens.default_tokenizer(), tokens.tokenizer_path("piece_bpe_32k.model")
+FILES = tokens.tokenizer_path("byte_bpe_50k.tiktoken"), tokens.tokenizer_path("piece_bpe_32k.model")
 ODD = [None, "", " ", "a", " a  b ", "\n\n a\tb", "I'll  don't 12 ½² x.", "a <|endoftext|> <s> b", "a▁b c", "日本語🎉 x,", "=" * 300,
-       "\0 \x85 \x1c", "naïve Übergrößenträger, 1234 wörter! " * 60, "日本語" * 200, "word " * 700 + "▁", "x y " * 300]
+       "\0 \x85 \x1c", "naïve Übergrößenträger, 1234 wörter! " * 60, "日本語" * 200, "word " * 700 + "▁", "x y " * 300,
+       "x" + " " * 300_000 + "\n\ny"]
 
 
 @pytest.fixture(scope="module")
 def plain():
     """Ids and the bytes they stand for, by plain calls on whole texts."""
-    first, second = Tokenizer.from_file(FILES[0]), SentencePieceProcessor(model_file=FILES[1])
+    first, second = Tokenizer.from_file(tokens.default_tokenizer()), SentencePieceProcessor(model_file=FILES[1])
     first.encode_special_tokens = True
-    codec = BytePairCodec(FILES[0])
+    codec = BytePairCodec(tokens.default_tokenizer())
 
     def spelt(i):
         piece = second.id_to_piece(i)
