@@ -1,12 +1,9 @@
 """Custom aggregates.
 
-``longest_string`` is the aggregate to use from the DataFrame API: it is a
-combination of built-ins, so Spark partially aggregates it in every task.
-``register_longest_string`` makes the same aggregate callable by name in
-SQL ``GROUP BY``; Python cannot add partial-aggregation functions to Spark, so
-that variant is a grouped pandas aggregate, which receives a whole group in
-one task.  For groups too large for one task, pre-aggregate by (key, salt)
-in SQL first and apply it again per key (see ``LONGEST_BY_KEY_SALTED_SQL``).
+``longest_string`` is a combination of built-ins for the DataFrame API.
+``register_aggregate`` makes a Python function callable by name in SQL; it sees
+a whole group at once.  Where partial results can be merged, write the aggregate
+in Java instead (``java_aggregates``), as done there for the longest string.
 """
 
 from __future__ import annotations
@@ -28,18 +25,6 @@ def longest_string(col: str | Column) -> Column:
     return F.coalesce(best, F.lit(""))
 
 
-def longest_of(values: pd.Series) -> str:
-    """The longest non-null string in ``values`` by code points, ties to the
-    smallest by code point order; ``''`` if there is none."""
-    best = ""
-    best_len = -1
-    for v in values.dropna():
-        n = len(v)
-        if n > best_len or (n == best_len and v < best):
-            best, best_len = v, n
-    return best
-
-
 def register_aggregate(
     spark: SparkSession, name: str, fn: Callable[[pd.Series], object], return_type: T.DataType
 ) -> None:
@@ -47,29 +32,6 @@ def register_aggregate(
     callable by ``name`` as an aggregate in SQL ``GROUP BY`` queries.
 
     It runs as a grouped pandas aggregate: each group's values arrive in one
-    task as one Arrow batch, so keep groups bounded (or pre-aggregate by a
-    salt, as in ``LONGEST_BY_KEY_SALTED_SQL``) when ``fn`` can be merged.
+    task as one Arrow batch, so keep groups bounded.
     """
     spark.udf.register(name, pandas_udf(fn, return_type))
-
-
-def register_longest_string(spark: SparkSession, name: str = "longest_string") -> None:
-    """Register the longest-string aggregate for SQL ``GROUP BY`` queries."""
-    register_aggregate(spark, name, _longest_series, T.StringType())
-
-
-def _longest_series(values: pd.Series) -> str:
-    return longest_of(values)
-
-
-# Two-level form for very large groups: the inner level runs per (key, salt)
-# bucket, so no task receives more than a slice of any key.
-LONGEST_BY_KEY_SALTED_SQL = """
-SELECT {key}, {fn}(part) AS {out}
-FROM (
-  SELECT {key}, {fn}({col}) AS part
-  FROM {table}
-  GROUP BY {key}, pmod(hash({col}), {salts})
-)
-GROUP BY {key}
-"""

@@ -1,9 +1,4 @@
-"""Keyed upsert of deliveries into a versioned Parquet table.
-
-Each merge writes a complete new version folder ``v<NNNNNN>`` under the
-table root and never touches older ones, so readers of the current version
-are not disturbed and a failed merge leaves the previous version intact.
-"""
+"""Keyed upsert of deliveries into a versioned table (see ``versions``)."""
 
 from __future__ import annotations
 
@@ -11,38 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablekit.runtime import list_subdirs
-
-
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    return sorted(int(n[1:]) for n in list_subdirs(spark, root) if n.startswith("v") and n[1:].isdigit())
-
-
-def _record(spark: SparkSession, root: str, version: int):
-    """The file whose presence says that a version is complete, and its file system."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/v{version:06d}/_committed")
-    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def current_version_path(spark: SparkSession, root: str) -> str | None:
-    """Path of the newest committed version, or None for a new table.
-
-    Versions without a commit record are leftovers of failed merges.  If no
-    version has one, nobody can say which rows are the table's: an error.
-    """
-    versions = _versions(spark, root)
-    for v in reversed(versions):
-        record, fs = _record(spark, root, v)
-        if fs.exists(record):
-            return f"{root}/v{v:06d}"
-    if versions:
-        raise ValueError(f"{root} has versions, but none with a commit record")
-    return None
-
-
-def read_current(spark: SparkSession, root: str) -> DataFrame | None:
-    path = current_version_path(spark, root)
-    return spark.read.parquet(path) if path else None
+from tablekit.operators.versions import publish, read_current
 
 
 def merge_by_key(spark: SparkSession, root: str, delivery: DataFrame, keys: Sequence[str]) -> str:
@@ -57,14 +21,6 @@ def merge_by_key(spark: SparkSession, root: str, delivery: DataFrame, keys: Sequ
     incoming = delivery.dropDuplicates(keys)
     current = read_current(spark, root)
     if current is None:
-        merged = incoming
-    else:
-        kept = current.join(incoming.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(incoming.select(*current.columns))
-    existing = _versions(spark, root)
-    nxt = (existing[-1] + 1) if existing else 1
-    path = f"{root}/v{nxt:06d}"
-    merged.write.mode("errorifexists").parquet(path)
-    record, fs = _record(spark, root, nxt)
-    fs.create(record, False).close()
-    return path
+        return publish(incoming, root)
+    kept = current.join(incoming.select(*keys), keys, "left_anti")
+    return publish(kept.unionByName(incoming.select(*current.columns)), root)

@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablekit.functions.aggregates import longest_string, register_longest_string
+from tablekit.functions.aggregates import longest_string
+from tablekit.functions.java_aggregates import register_longest_string
 from tablekit.functions.sql_functions import in_range, register_between
 from tablekit.operators import aggregates as agg
 from tablekit.operators.cleaning import conform_schema, drop_copies
 from tablekit.operators.layout import cached_table, compact_table, key_skew_profile, rebalance_table
-from tablekit.operators.merge import merge_by_key, read_current
+from tablekit.operators.merge import merge_by_key
 from tablekit.operators.relational import share_of_total, top_per_group
+from tablekit.operators.versions import read_current
 from tablekit.runtime import fresh_path, prepare_session, shared_root
 from tablekit.tables import read_table
 

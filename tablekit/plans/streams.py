@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablekit.operators.versions import read_current
 from tablekit.runtime import fresh_path, prepare_session
 from tablekit.streaming.file_totals import TotalsStream, run_until_caught_up, use_rocksdb_state
 
@@ -58,7 +59,7 @@ def births_by_year_stream(
         [F.sum(F.col("count").cast("bigint")).alias("births")],
         where=F.col("year").isNotNull(),
     )
-    return spark.read.parquet(job.output_path)
+    return read_current(spark, job.output_path)
 
 
 def commit_totals_stream(
@@ -72,4 +73,4 @@ def commit_totals_stream(
         spark, job, ["commit_id"], ["author"],
         [F.sum(F.col("lines").cast("bigint")).alias("total_lines"), F.count(F.lit(1)).alias("n_commits")],
     )
-    return spark.read.parquet(job.output_path)
+    return read_current(spark, job.output_path)

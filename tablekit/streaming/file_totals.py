@@ -5,8 +5,9 @@ delivery key (so a row delivered again, in any later batch, counts once) and
 a streaming aggregation per group.  Both keep their state in Spark's state
 store under the checkpoint folder; after a stop, restarting with the same
 checkpoint resumes from the last committed batch, with no loss and no double
-counting.  Every batch rewrites the output table with the complete current
-totals, so replaying a batch after a failure is harmless.
+counting.  Every batch publishes the complete current totals as a new version of
+the output table, so readers (``versions.read_current``) find whole totals at any
+time, and replaying a batch after a failure is harmless.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tablekit.operators.versions import Publisher
+
 
 @dataclass(frozen=True)
 class TotalsStream:
@@ -67,10 +70,10 @@ def start_totals(
         rows = rows.where(where)
     rows = rows.dropDuplicates(list(dedup_keys))
     totals = rows.groupBy(*group_keys).agg(*aggregates)
-    output = job.output_path
+    output = Publisher(job.output_path)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        output.publish(batch)
 
     writer = (
         totals.writeStream.outputMode("complete")

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablekit.operators.layout import cached_table, compact_table, key_skew_profile, partition_sizes, rebalance_table, route_by_key
-from tablekit.operators.merge import merge_by_key, read_current
+from tablekit.operators.merge import merge_by_key
 from tablekit.operators.relational import parity
+from tablekit.operators.versions import read_current
 from tablekit.plans import commits, name_lines, names
 from tablekit.plans.formats import battle_points_from_csv, csv_to_json, csv_to_parquet, passengers_from_csv
 from tablekit.runtime import fresh_path, list_data_files

@@ -4,7 +4,8 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tablekit.functions.aggregates import longest_string, register_longest_string
+from tablekit.functions.aggregates import longest_string
+from tablekit.functions.java_aggregates import register_longest_string
 from tablekit.functions.sql_functions import in_range, mismatch_flag, register_between
 from tablekit.operators import aggregates as agg
 from tablekit.operators import sets
