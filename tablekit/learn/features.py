@@ -49,10 +49,14 @@ def fitting_layout(df: DataFrame, key: str, rows_per_partition: int = 250_000) -
 
 
 def passenger_frame(raw: DataFrame) -> DataFrame:
-    """One row per passenger with model-ready types: ``label`` (survived),
-    numeric columns as double (age parsed strictly: ``'0,9167'`` and ``''``
-    become null), and the text columns as given."""
-    typed = raw.select(
+    """One row per passenger with model-ready types (see ``typed_passengers``)."""
+    return drop_copies(typed_passengers(raw))
+
+
+def typed_passengers(raw: DataFrame) -> DataFrame:
+    """``label`` (survived), numeric columns as double (age parsed strictly:
+    ``'0,9167'`` and ``''`` become null), and the text columns as given."""
+    return raw.select(
         "passenger_id",
         F.col("survived").cast("double").alias("label"),
         F.col("pclass").cast("double").alias("pclass"),
@@ -62,7 +66,6 @@ def passenger_frame(raw: DataFrame) -> DataFrame:
         F.col("fare").cast("double").alias("fare"),
         "sex", "embarked", "name",
     )
-    return drop_copies(typed)
 
 
 # Words removed from name tokens: titles and initials.

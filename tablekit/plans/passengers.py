@@ -30,8 +30,7 @@ from tablekit.functions.sql_functions import mismatch_flag
 from tablekit.learn.evaluation import accuracy_report, majority_share
 from tablekit.learn.features import (
     TEST, TITLE_WORDS, TRAINING, fitting_layout, hashed_tf_stage, key_fold, key_split, name_token_stages,
-    passenger_frame,
-    sparse_parts,
+    passenger_frame, sparse_parts, typed_passengers,
 )
 from tablekit.learn.pipelines import tabular_pipeline
 from tablekit.learn.stages import ProfileRows
@@ -312,11 +311,30 @@ def passenger_categorical_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_passenger_categorical_tree(spark, data_dir).logged("passenger_categorical_tree")
 
 
+def _staged_tree():
+    return tabular_pipeline(_tree(), NUMERIC, CATEGORICAL, drop=["sex"])
+
+
+def save_survival_model(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Fit the seven-feature pipeline on the training passengers and save it."""
+    shared_root(spark)
+    frame = _training(split_passengers(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _staged_tree().pipeline.fit(frame).write().overwrite().save(path)
+    finally:
+        frame.unpersist()
+
+
+def held_out_rows(raw: DataFrame) -> DataFrame:
+    """Arriving passengers that no model was fitted on, with model-ready types and
+    without their survival."""
+    return _test(key_split(typed_passengers(raw).drop("label"), "passenger_id", seed=SEED, train_weight=0.7))
+
+
 def run_passenger_staged_tree(spark: SparkSession, data_dir: str, path: str | None = None) -> JobResult:
     """Seven-feature pipeline with a custom column-dropping stage, saved and
     reloaded; the report says whether the reloaded model agrees."""
-    tp = tabular_pipeline(_tree(), NUMERIC, CATEGORICAL, drop=["sex"])
-    result = _holdout(spark, data_dir, tp)
+    result = _holdout(spark, data_dir, _staged_tree())
     path = path or fresh_path(spark, "passenger_staged_tree")
     result.report["model"].write().save(path)
     reloaded = PipelineModel.load(path)

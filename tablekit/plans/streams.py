@@ -8,13 +8,16 @@ with the same checkpoint folder resumes where it stopped.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablekit.operators.versions import read_current
+from tablekit.plans.passengers import held_out_rows
 from tablekit.runtime import fresh_path, prepare_session
 from tablekit.streaming.file_totals import TotalsStream, run_until_caught_up, use_rocksdb_state
+from tablekit.streaming.scoring import start_scoring
 
 STATE_NAMES_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
@@ -25,6 +28,9 @@ STATE_NAMES_SCHEMA = T.StructType([
     T.StructField("count", T.IntegerType()),
 ])
 
+PASSENGERS_SCHEMA = ("passenger_id BIGINT, survived INT, pclass INT, name STRING, sex STRING, age STRING, sibsp INT, parch INT, "
+                     "ticket STRING, fare DOUBLE, cabin STRING, embarked STRING")
+
 COMMITS_SCHEMA = T.StructType([
     T.StructField("commit_id", T.LongType()),
     T.StructField("author", T.StringType()),
@@ -74,3 +80,21 @@ def commit_totals_stream(
         [F.sum(F.col("lines").cast("bigint")).alias("total_lines"), F.count(F.lit(1)).alias("n_commits")],
     )
     return read_current(spark, job.output_path)
+
+
+def passenger_scoring_stream(
+    spark: SparkSession, source_dir: str, model_path: str, output_path: str, checkpoint_path: str,
+    max_files_per_batch: int | None = None,
+) -> DataFrame:
+    """Catch up on the passenger files in ``source_dir`` and return the scores of all
+    held-out passengers so far: the saved model's ``prediction`` and ``probability``
+    of survival, once per passenger."""
+    query = start_scoring(
+        prepare_session(spark), source_dir, T.StructType.fromDDL(PASSENGERS_SCHEMA), model_path, "passenger_id", held_out_rows,
+        ["passenger_id", "prediction", vector_to_array("probability")[1].alias("probability")],
+        output_path, checkpoint_path, max_files_per_batch, available_now=True)
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+    return spark.read.parquet(output_path)
