@@ -4,7 +4,6 @@ tokens and hashed term frequencies."""
 from __future__ import annotations
 
 from pyspark.ml.feature import HashingTF, RegexTokenizer, SQLTransformer, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -93,10 +92,9 @@ def hashed_tf_stage(input_col: str = "tokens", output_col: str = "name_tf", num_
 
 
 def sparse_parts(vector_col: str) -> tuple[Column, Column]:
-    """(indices, values) of the non-zero entries of a vector column, as
-    arrays, computed with built-in array functions.  The dense array is
-    referenced once per output, outside the lambdas, so it is built once."""
-    arr = vector_to_array(F.col(vector_col))
-    idx = F.filter(F.transform(arr, lambda x, i: F.when(x != 0, i)), lambda i: i.isNotNull())
-    vals = F.filter(arr, lambda x: x != 0)
-    return idx, vals
+    """(indices, values) of the non-zero entries of a vector column.  A sparse
+    vector holds both as they are; only dense ones are searched."""
+    parts = F.unwrap_udt(vector_col)
+    values = parts["values"]
+    filled = F.filter(F.transform(values, lambda x, i: F.when(x != 0, i)), lambda i: i.isNotNull())
+    return F.coalesce(parts["indices"], filled), F.when(parts["indices"].isNotNull(), values).otherwise(F.filter(values, lambda x: x != 0))

@@ -85,37 +85,15 @@ def product_of(df: DataFrame, col: str, name: str = "product") -> DataFrame:
     return df.agg(F.product(F.col(col)).alias(name))
 
 
-def approx_distinct_by_key(
-    df: DataFrame, keys: Sequence[str], col: str, name: str, rsd: float = 0.05,
-    exact_up_to: int = 100,
-) -> DataFrame:
-    """Estimated distinct non-null values of ``col`` per key (HyperLogLog++).
+def approx_distinct_by_key(df: DataFrame, keys: Sequence[str], col: str, name: str, log_entries: int = 12) -> DataFrame:
+    """Estimated distinct non-null values of ``col`` per key, in one pass.
 
-    Each task keeps one fixed-size sketch per key, so memory does not grow
-    with the group.  Small groups are counted exactly: a group whose
-    estimate is at most 1.5 x ``exact_up_to`` gets its exact count instead,
-    from a distinct step over those small groups only.  A key whose values
-    are all null has 0.
+    Each task keeps one theta sketch per key, of up to ``2 ** log_entries`` hashes.  As
+    long as a sketch has room for all values, its answer is exact; larger groups
+    are off by about 1.6% at the default size.  A key whose values are all null has 0.
     """
-    x = F.col(col)
-    # Every key is kept, including one whose values are all null (count 0).
-    grouped = df.groupBy(*keys).agg(F.approx_count_distinct(x, rsd).alias("_approx"))
-    # Exact count for small groups: distinct (key, value) pairs, then count.
-    # Only groups whose estimate is small need it; the semi-join keeps the
-    # distinct step confined to them.
-    is_small = F.col("_approx") <= int(exact_up_to * 1.5)
-    small = grouped.where(is_small).select(*keys)
-    exact = (
-        df.where(x.isNotNull())
-        .join(small, list(keys), "left_semi")
-        .select(*keys, col)
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    out = grouped.join(exact, list(keys), "left")
-    value = F.when(is_small, F.coalesce(F.col("_exact"), F.lit(0))).otherwise(F.col("_approx"))
-    return out.select(*keys, value.cast("bigint").alias(name))
+    estimate = F.theta_sketch_estimate(F.theta_sketch_agg(F.col(col), log_entries))
+    return df.groupBy(*keys).agg(F.coalesce(estimate, F.lit(0)).cast("bigint").alias(name))
 
 
 def approx_percentiles_by_key(

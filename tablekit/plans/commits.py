@@ -168,18 +168,17 @@ def route_commits_by_parity(spark: SparkSession, data_dir: str, path: str | None
 
 def commit_author_normalisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commits whose author matches no profile handle exactly but matches one
-    after trimming blanks and folding case: per (author, handle), the number
+    after trimming white space and folding case: per (author, handle), the number
     of such commits.  Sizes what exact matching leaves unjoined.
 
-    Both sides are keyed by the folded text; profiles matching exactly are
-    removed with an anti join, so only the misses travel to the second join.
+    Commits are counted per author first, so both joins see one row for each.
     """
-    unique = _unique_commits(spark, data_dir, "author")
+    unique = _unique_commits(spark, data_dir, "author").groupBy("author").agg(F.count("*").alias("commits"))
+    folded = lambda c: F.lower(F.trim(F.col(c), F.lit(" \t\r\n")))
     devs = _developers(spark, data_dir).select("handle")
     missed = unique.join(devs.withColumnRenamed("handle", "author"), "author", "left_anti")
-    keyed = missed.withColumn("_key", F.lower(F.trim("author")))
-    handles = devs.withColumn("_key", F.lower(F.trim("handle")))
-    return keyed.join(handles, "_key").groupBy("author", "handle").agg(F.count(F.lit(1)).alias("commits"))
+    keyed = missed.withColumn("_key", folded("author"))
+    return keyed.join(devs.withColumn("_key", folded("handle")), "_key").select("author", "handle", "commits")
 
 
 def even_square_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,11 +292,11 @@ COMMITS_WITH_PARITY_BUCKET_SQL = """
 SELECT commit_id, author, skill, lines, CAST(((lines % 2) + 2) % 2 AS INTEGER) AS bucket FROM commits
 """
 
-COMMIT_AUTHOR_NORMALISATION_SQL = """
+COMMIT_AUTHOR_NORMALISATION_SQL = r"""
 WITH c AS (SELECT DISTINCT commit_id, author FROM commits),
 missed AS (SELECT * FROM c WHERE author NOT IN (SELECT handle FROM developers))
 SELECT m.author, d.handle, count(*) AS commits
-FROM missed m JOIN developers d ON lower(trim(m.author)) = lower(trim(d.handle))
+FROM missed m JOIN developers d ON lower(trim(m.author, E' \t\r\n')) = lower(trim(d.handle, E' \t\r\n'))
 GROUP BY m.author, d.handle
 """
 

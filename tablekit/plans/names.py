@@ -187,10 +187,10 @@ def longest_name_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_names_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct names per state and year, within 5% relative
-    standard error; groups of at most 100 names are counted exactly."""
+    """Estimated distinct names per state and year; exact for groups of up to
+    4,096 names, and off by about 1.6% beyond."""
     rows = _state_names(spark, data_dir).where(F.col("year").isNotNull())
-    return agg.approx_distinct_by_key(rows, ["state", "year"], "name", "distinct_names", rsd=0.05)
+    return agg.approx_distinct_by_key(rows, ["state", "year"], "name", "distinct_names")
 
 
 def approx_median_count_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

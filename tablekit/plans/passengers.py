@@ -207,10 +207,13 @@ def passenger_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- a fixed rule -------------------------------------------------------------
 
+def _with_rule(test: DataFrame) -> DataFrame:
+    return test.withColumn("prediction", F.when(F.col("sex") == "female", F.lit(1.0)).otherwise(F.lit(0.0)))
+
+
 def _rule_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     test = _test(split_passengers(spark, data_dir))
-    pred = F.when(F.col("sex") == "female", F.lit(1.0)).otherwise(F.lit(0.0))
-    return test.select("passenger_id", "name", "label", pred.alias("prediction"))
+    return _with_rule(test).select("passenger_id", "name", "label", "prediction")
 
 
 def passenger_rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,6 +280,50 @@ def passenger_tree_mean_impute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- held-out pipelines --------------------------------------------------------
 
+def run_passenger_model_comparison(spark: SparkSession, data_dir: str, models=None) -> JobResult:
+    """Fit every held-out pipeline on the same training rows and count its hits and
+    errors on the same test rows, beside the fixed rule.
+
+    The split is held in memory for all fits; each model returns four counts."""
+    shared_root(spark)
+    models = models or {
+        "passenger_holdout_tree": tabular_pipeline(_tree(), SMALL_NUMERIC),
+        "passenger_categorical_tree": tabular_pipeline(_tree(), SMALL_NUMERIC, CATEGORICAL),
+        "passenger_staged_tree": _staged_tree(),
+        "passenger_scaled_tree": _expanded(_tree(), expand_degree=None),
+        "passenger_polynomial_tree": _expanded(_tree()),
+        "passenger_pca_tree": _expanded(_tree(), pca_k=15),
+        "passenger_pca_logistic": _expanded(LogisticRegression(), pca_k=15),
+        "passenger_text_tree": _text_pipeline(_tree()),
+        "passenger_random_forest": _text_pipeline(_forest()),
+    }
+    frame = split_passengers(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        training, test = _training(frame), _test(frame)
+        outcome = lambda label, prediction: F.count_if((F.col("label") == label) & (F.col("prediction") == prediction))
+
+        def counted(scored: DataFrame) -> tuple:
+            return tuple(scored.agg(F.count("*"), outcome(1, 1), outcome(0, 1), outcome(0, 0), outcome(1, 0)).first())
+
+        rows = [("passenger_rule_accuracy", *counted(_with_rule(test)))]
+        rows += [(name, *counted(tp.pipeline.fit(training).transform(test))) for name, tp in models.items()]
+    finally:
+        frame.unpersist()
+    counts = spark.createDataFrame(rows, "model string, n bigint, true_positives bigint, false_positives bigint, "
+                                         "true_negatives bigint, false_negatives bigint")
+    accuracy = F.try_divide(F.col("true_positives") + F.col("true_negatives"), "n")
+    return JobResult(counts.withColumn("accuracy", accuracy).withColumn("error", 1 - F.col("accuracy")).orderBy("error", "model"))
+
+
+def passenger_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits and errors of all held-out passenger models, the best first."""
+    return run_passenger_model_comparison(spark, data_dir).frame
+
+
+def _expanded(classifier, expand_degree: int | None = 2, pca_k: int | None = None):
+    return tabular_pipeline(classifier, NUMERIC, CATEGORICAL, drop=["sex"], expand_degree=expand_degree, scale=True, pca_k=pca_k)
+
+
 def _holdout(spark: SparkSession, data_dir: str, tp, extra_cols=()) -> JobResult:
     shared_root(spark)
     frame = split_passengers(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
@@ -351,7 +398,7 @@ def passenger_staged_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_passenger_scaled_tree(spark: SparkSession, data_dir: str) -> JobResult:
-    return _holdout(spark, data_dir, tabular_pipeline(_tree(), NUMERIC, CATEGORICAL, drop=["sex"], scale=True))
+    return _holdout(spark, data_dir, _expanded(_tree(), expand_degree=None))
 
 
 def passenger_scaled_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -360,8 +407,7 @@ def passenger_scaled_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_passenger_polynomial_tree(spark: SparkSession, data_dir: str) -> JobResult:
-    tp = tabular_pipeline(_tree(), NUMERIC, CATEGORICAL, drop=["sex"], expand_degree=2, scale=True)
-    return _holdout(spark, data_dir, tp)
+    return _holdout(spark, data_dir, _expanded(_tree()))
 
 
 def passenger_polynomial_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -370,8 +416,7 @@ def passenger_polynomial_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_passenger_pca_tree(spark: SparkSession, data_dir: str, k: int = 15) -> JobResult:
-    tp = tabular_pipeline(_tree(), NUMERIC, CATEGORICAL, drop=["sex"], expand_degree=2, scale=True, pca_k=k)
-    return _holdout(spark, data_dir, tp)
+    return _holdout(spark, data_dir, _expanded(_tree(), pca_k=k))
 
 
 def passenger_pca_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -380,11 +425,8 @@ def passenger_pca_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_passenger_pca_logistic(spark: SparkSession, data_dir: str, k: int = 15) -> JobResult:
-    lr = LogisticRegression()
-    tp = tabular_pipeline(lr, NUMERIC, CATEGORICAL, drop=["sex"], expand_degree=2, scale=True, pca_k=k)
     survival = vector_to_array(F.col("probability"))[1].alias("probability")
-    result = _holdout(spark, data_dir, tp, extra_cols=[survival])
-    return result
+    return _holdout(spark, data_dir, _expanded(LogisticRegression(), pca_k=k), extra_cols=[survival])
 
 
 def passenger_pca_logistic(spark: SparkSession, data_dir: str) -> DataFrame:

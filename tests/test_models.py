@@ -252,3 +252,23 @@ def test_edible_jobs_keep_every_row_with_missing_traits(spark, odd):
         assert all(x["prediction"] in (0.0, 1.0) for x in rows)
         flags = [x["flag"] for x in rows]
         assert flags == sorted(flags, reverse=True)
+
+
+def test_models_are_compared_on_the_same_passengers(spark, sf001):
+    few = {"small": passengers._expanded(passengers._tree()), "text": passengers._text_pipeline(passengers._tree(), 50, 5)}
+    rows = passengers.run_passenger_model_comparison(spark, sf001, few).frame.collect()
+    assert {r.model for r in rows} == {"passenger_rule_accuracy", *few}
+    assert len({(r.n, r.true_positives + r.false_negatives) for r in rows}) == 1
+    assert all(r.true_positives + r.false_positives + r.true_negatives + r.false_negatives == r.n for r in rows)
+    assert [r.error for r in rows] == sorted(r.error for r in rows)
+    rule, alone = next(r for r in rows if r.model == "passenger_rule_accuracy"), passengers.passenger_rule_accuracy(spark, sf001).first()
+    assert (rule.n, rule.accuracy, rule.error) == (alone.n, pytest.approx(alone.accuracy), pytest.approx(alone.error))
+    polynomial = passengers.run_passenger_polynomial_tree(spark, sf001).report["accuracy"]
+    assert next(r.accuracy for r in rows if r.model == "small") == pytest.approx(polynomial)
+
+
+def test_network_does_not_depend_on_how_rows_are_stored(spark, sf001, tmp_path):
+    table = spark.read.parquet(f"{sf001}/edible_animals.parquet")
+    table.orderBy("cyr_name", ascending=False).repartition(5).write.parquet(f"{tmp_path}/edible_animals.parquet")
+    weights = [animals.run_edible_neural_network(spark, d).report["first_layer_weights"] for d in (sf001, str(tmp_path))]
+    assert weights[0] == pytest.approx(weights[1], rel=1e-6)
