@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -25,10 +26,11 @@ from pyspark.sql import functions as F
 
 from tablekit.llm.tokens import slices
 
-#: Comments, elements whose content is no markup, tags, and declarations.
+#: Comments, drawings without content, elements whose content is no markup, tags, and declarations.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|iframe|svg|title|select)\b.*?(?:</\1\s*>|\Z)"
+    r"|<svg(?=[\s/>])(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"
+    r"|<(script|style|noscript|template|textarea|iframe|svg|title|select)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<[!?/a-zA-Z][^>]*>", re.S | re.I)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -40,7 +42,7 @@ HOST_PARTS = 64
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-NO_MAIN_TEXT = frozenset("head nav footer aside form button dialog menu".split())
+NO_MAIN_TEXT = frozenset("head nav footer aside button dialog menu".split())
 ARTICLE = frozenset("article main".split())
 #: An element that opens while one of these is open closes it.
 CLOSED_BY = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
@@ -51,6 +53,12 @@ NO_MAIN_TEXT_NAMES = frozenset(
     "cookie cookies footer masthead menu nav navbar navigation newsletter notice notices pagination popup promo "
     "related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 
+#: Words that say how a part is built and not what it holds: of a name such as
+#: "related-posts-list", the last word that is none of these counts.
+PLAIN_WORDS = frozenset(
+    "area bar block blocks body bottom box button buttons column container content fixed form group head header inner "
+    "item items label left link links list main outer panel post posts right row section slot title top unit wrap wrapper".split())
+
 #: Elements that hold a page's main text whatever their names say.
 NEVER_NAMED = frozenset("html body main".split())
 #: An article may be a comment on another one; no other name speaks against it.
@@ -67,21 +75,32 @@ def page_host(url: Column) -> Column:
 Around = tuple[tuple[int, frozenset[str]], ...]
 
 
-def blocks_of(html: str | None) -> tuple[list[tuple[str, str]], dict[str, list[str]]]:
-    """The text blocks of a page, each with its path, in page order, and the
-    child elements of every path.  Parts that by name hold no main text are out;
-    of a page with an article, what is outside it."""
+@lru_cache(100_000)
+def words_against(names: str) -> frozenset[str]:
+    """What in the names of an element says that it holds no main text."""
+    found = set()
+    for name in names.split():
+        words = [w for w in re.split(r"[^a-z]+", name) if w]
+        telling = [w for w in words if w not in PLAIN_WORDS] or words
+        found.update(telling[-1:])
+    return NO_MAIN_TEXT_NAMES & found
+
+
+def blocks_of(html: str | None) -> tuple[list[tuple[str, str, bool]], dict[str, list[str]]]:
+    """The text blocks of a page, each with its path and whether it may be main
+    text, in page order, and the child elements of every path.  No main text
+    are parts whose names say so and, on a page with an article, what is outside it."""
     html = html or ""
     # Element, path, may hold main text, the elements around it that a name speaks against, the article it is in.
     stack: list[tuple[str, str, bool, Around, int]] = [("", "", True, (), 0)]
-    blocks: list[tuple[str, str, bool, Around, int]] = []
+    blocks: list[tuple[str, str, bool, Around, int, bool]] = []
     children: dict[str, list[str]] = {}
     articles, opened, held, at = 0, 0, [], 0
 
     def flush() -> None:
         text = " ".join(unescape("".join(held)).split()) if held else ""
-        if text and stack[-1][2]:
-            blocks.append((stack[-1][1], text, articles > 0, *stack[-1][3:]))
+        if text:
+            blocks.append((stack[-1][1], text, articles > 0, *stack[-1][3:], stack[-1][2]))
         held.clear()
 
     def close(depth: int) -> None:
@@ -99,7 +118,7 @@ def blocks_of(html: str | None) -> tuple[list[tuple[str, str]], dict[str, list[s
             continue
         names = NAMED.findall(found[4]) if "=" in found[4] else ()
         words = " ".join(map("".join, names)).lower()
-        named = NO_MAIN_TEXT_NAMES.intersection(re.split(r"[^a-z]+", words)) if words else None
+        named = words_against(words) if words else None
         if found[2]:
             depth = next((d for d in range(len(stack) - 1, 0, -1) if stack[d][0] == element), 0)
             if depth:
@@ -123,6 +142,8 @@ def blocks_of(html: str | None) -> tuple[list[tuple[str, str]], dict[str, list[s
             main = main and element not in NO_MAIN_TEXT and (element != "header" or in_article_header)
             articles += element in ARTICLE
             opened += 1
+            if element == "form":
+                named = (named or frozenset()) | {"form"}
             if element == "article":
                 named = named and named & COMMENT_NAMES
                 article = article or (0 if named else opened)
@@ -131,14 +152,14 @@ def blocks_of(html: str | None) -> tuple[list[tuple[str, str]], dict[str, list[s
             stack.append((element, f"{path}/{key}", main, around, article))
     held.append(html[at:])
     flush()
-    if any(b[3] for b in blocks):
-        wrong = misnamed(blocks)
-        blocks = [b for b in blocks if all(element in wrong for element, _ in b[3])]
-    inside = any(b[2] for b in blocks)
-    return [(path, text) for path, text, own, *_ in blocks if own or not inside], children
+    open_to = [b for b in blocks if b[5]]
+    wrong = misnamed(open_to) if any(b[3] for b in open_to) else set()
+    main = [b[5] and all(element in wrong for element, _ in b[3]) for b in blocks]
+    inside = any(b[2] for b, may in zip(blocks, main) if may)
+    return [(b[0], b[1], may and (b[2] or not inside)) for b, may in zip(blocks, main)], children
 
 
-def misnamed(blocks: list[tuple[str, str, bool, Around, int]]) -> set[int]:
+def misnamed(blocks: list[tuple[str, str, bool, Around, int, bool]]) -> set[int]:
     """The elements whose names do not count, as they hold most of the main text.
 
     That is the text of the page's article if it marks one, and else all text.
@@ -153,11 +174,11 @@ def misnamed(blocks: list[tuple[str, str, bool, Around, int]]) -> set[int]:
     if sum(len(b[1]) for b in blocks) <= half:
         return set()
     held: Counter[int] = Counter()
-    for _, text, _, around, _ in blocks:
+    for _, text, _, around, *_ in blocks:
         held.update({element: len(text) for element, _ in around})
     wrong = {element for element, size in held.items() if size > half}
     said: Counter[str] = Counter()
-    for _, text, _, around, _ in blocks:
+    for _, text, _, around, *_ in blocks:
         said.update({word: len(text) for element, words in around if element not in wrong for word in words})
     common = {word for word, size in said.items() if size > half}
     return wrong | {element for b in blocks for element, words in b[3] if words <= common}
@@ -165,8 +186,8 @@ def misnamed(blocks: list[tuple[str, str, bool, Around, int]]) -> set[int]:
 
 def site_tree(pages: DataFrame) -> DataFrame:
     """``host``, ``path``, ``n_pages`` and ``importance`` of every node of every
-    host's style tree that holds text.  Pages of a host with the same blocks
-    count once."""
+    host's style tree that holds text.  The tree is grown from whole pages; those of
+    a host with the same main text count once."""
     def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
@@ -174,9 +195,9 @@ def site_tree(pages: DataFrame) -> DataFrame:
                 for host, html in zip(part["host"].to_pylist(), part["html"].to_pylist()):
                     blocks, children = blocks_of(html)
                     contents: dict[str, list[str]] = {}
-                    for path, text in blocks:
+                    for path, text, _ in blocks:
                         contents.setdefault(path, []).append(text)
-                    page = _key("\n\n".join(text for _, text in blocks))
+                    page = _key("\n\n".join(text for _, text, main in blocks if main))
                     rows += [(host, page, _key(path), _key(" ".join(children.get(path, ()))), _key("\n".join(texts)))
                              for path, texts in contents.items()]
                 columns = list(zip(*rows)) or [()] * 5
@@ -219,7 +240,7 @@ def main_text(pages: DataFrame, least_importance: float = 0.3, enough_pages: int
                 found = []
                 for html, paths in zip(part["html"].to_pylist(), part["dull"].to_pylist()):
                     out = set(paths or ())
-                    found.append("\n\n".join(text for path, text in blocks_of(html)[0] if not out or _key(path) not in out))
+                    found.append("\n\n".join(text for path, text, main in blocks_of(html)[0] if main and (not out or _key(path) not in out)))
                 yield pa.RecordBatch.from_arrays([part["page_id"], part["url"], pa.array(found, pa.string())],
                                                  names=["page_id", "url", "text"])
 

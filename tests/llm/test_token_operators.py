@@ -1,5 +1,6 @@
 """Token ids, packing, token files, totals and page texts."""
 
+import math
 import random
 import zlib
 
@@ -126,10 +127,28 @@ def test_page_text_keeps_an_article_under_many_addresses(spark):
 def test_names_around_the_main_text_do_not_remove_it(around):
     text = "Long enough to be the main text. " * 3
     page = around.format(f'<p>{text}</p><div class="ad">Buy</div><div id="comments"><article class="comment">Nice!</article></div>')
-    assert [b for _, b in pages.blocks_of(page)[0]] == [text.strip()]
+    assert [b for _, b, main in pages.blocks_of(page)[0] if main] == [text.strip()]
 
 
 def test_parts_of_a_text_may_share_a_name():
     parts = [f"Part {n} of the text" for n in range(5)]
     page = "".join(f'<div class="builder-widget"><p>{p}</p></div>' for p in parts) + '<div class="sidebar widget">Links</div>'
-    assert [b for _, b in pages.blocks_of(page)[0]] == parts
+    assert [text for _, text, main in pages.blocks_of(page)[0] if main] == parts
+
+
+@pytest.mark.parametrize("page", [
+    '<article><p>One</p><p><svg class="i"/>two</p></article>', "<article><title-card>One</title-card><p>two</p></article>",
+    '<form action="/"><nav>Menu</nav><p>One</p><p>two</p></form>', '<article><p>One</p><p class="share-price">two</p></article>'])
+def test_ordinary_pages_lose_no_text(page):
+    assert [text for _, text, main in pages.blocks_of(page)[0] if main] == ["One", "two"]
+
+
+def test_importance_is_the_entropy_over_different_pages(spark):
+    # A made-up site: a heading of its own on every page, three slogans in turn, one line on all pages, and two copies.
+    page = "<div class='h'>Page {0}</div><div class='s'>Slogan {1}</div><div class='n'>Same</div>"
+    rows = [(n, f"https://site.example/{n}", page.format(n % 9, n % 9 % 3)) for n in range(11)]
+    frame = spark.createDataFrame(rows, "page_id bigint, url string, html string").withColumn("host", pages.page_host(F.col("url")))
+    got = sorted((r.n_pages, round(r.importance, 6)) for r in pages.site_tree(frame).collect())
+    entropy = lambda counts: sum(-c / 9 * math.log(c / 9) for c in counts) / math.log(9)
+    assert got == sorted((9, round(entropy(c), 6)) for c in ([1] * 9, [3] * 3, [9]))
+    assert {r.text for r in pages.main_text(frame).collect()} == {f"Page {n}\n\nSlogan {n % 3}" for n in range(9)}
