@@ -18,9 +18,8 @@ from tablekit.functions.sql_functions import in_range, register_between
 from tablekit.operators import aggregates as agg
 from tablekit.operators.cleaning import conform_schema, drop_copies
 from tablekit.operators.layout import cached_table, compact_table, key_skew_profile, rebalance_table
-from tablekit.operators.merge import merge_by_key
+from tablekit.operators.merge import merge_by_key, read_merged
 from tablekit.operators.relational import share_of_total, top_per_group
-from tablekit.operators.versions import read_current
 from tablekit.runtime import fresh_path, prepare_session, shared_root
 from tablekit.tables import read_table
 
@@ -263,7 +262,7 @@ def state_names_dedup_merge(spark: SparkSession, data_dir: str, target: str | No
     delivery = _state_names(spark, data_dir)
     merge_by_key(spark, root, delivery, ["id"])
     merge_by_key(spark, root, delivery, ["id"])
-    return read_current(spark, root)
+    return read_merged(spark, root)
 
 
 def top_names_by_decade(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

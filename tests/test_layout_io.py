@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablekit.operators.layout import cached_table, compact_table, key_skew_profile, partition_sizes, rebalance_table, route_by_key
-from tablekit.operators.merge import merge_by_key
+from tablekit.operators.merge import merge_by_key, read_merged
 from tablekit.operators.relational import parity
-from tablekit.operators.versions import read_current
+from tablekit.operators.versions import publish, read_current
 from tablekit.plans import commits, name_lines, names
 from tablekit.plans.formats import battle_points_from_csv, csv_to_json, csv_to_parquet, passengers_from_csv
 from tablekit.runtime import fresh_path, list_data_files
@@ -146,7 +146,23 @@ def test_merge_by_key_is_idempotent(spark):
     update = spark.createDataFrame([(2, "B"), (3, "c")], "id bigint, v string")
     merge_by_key(spark, root, update, ["id"])
     merge_by_key(spark, root, update, ["id"])
-    assert sorted(tuple(r) for r in read_current(spark, root).collect()) == [(1, "a"), (2, "B"), (3, "c")]
+    assert sorted(tuple(r) for r in read_merged(spark, root).collect()) == [(1, "a"), (2, "B"), (3, "c")]
+
+
+def test_a_small_delivery_leaves_other_buckets_alone(spark):
+    root = f"{scratch()}/clean"
+    table = spark.range(2000).selectExpr("id", "'old' AS v", "id % 7 AS _bucket_like")
+    assert read_merged(spark, root) is None
+    assert merge_by_key(spark, root, table, ["id"], buckets=16) == list(range(16))
+    before = set(read_merged(spark, root).inputFiles())
+    touched = merge_by_key(spark, root, table.where("id IN (5, 1999)").withColumn("v", F.lit("new")), ["id"])
+    after = set(read_merged(spark, root).inputFiles())
+    assert 1 <= len(touched) <= 2 and len(after - before) <= 2 and len(before & after) >= 14
+    # What a merge that was killed before its record leaves behind.
+    table.write.parquet(f"{root}/parts/left-over/_bucket=3")
+    assert merge_by_key(spark, root, table.limit(0), ["id"]) == []
+    rows = read_merged(spark, root)
+    assert rows.count() == 2000 and sorted(r.id for r in rows.where("v = 'new'").collect()) == [5, 1999]
 
 
 def test_cached_table_releases(spark, sf001):
@@ -192,13 +208,13 @@ def test_csv_keeps_quotes_breaks_and_empty_texts(spark):
     assert [r["text"] for r in back.orderBy("id").collect()] == texts
 
 
-def test_merge_needs_no_success_files_and_skips_uncommitted_versions(spark):
+def test_versions_need_no_success_files_and_uncommitted_ones_are_skipped(spark):
     root = fresh_path(spark, "merge")
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     try:
-        merge_by_key(spark, root, spark.createDataFrame([(1,), (2,)], "id int"), ["id"])
-        merge_by_key(spark, root, spark.createDataFrame([(3,)], "id int"), ["id"])
+        publish(spark.createDataFrame([(1,), (2,)], "id int"), root)
+        publish(spark.createDataFrame([(1,), (2,), (3,)], "id int"), root)
         spark.range(9).write.parquet(f"{root}/v000003")
         assert sorted(r["id"] for r in read_current(spark, root).collect()) == [1, 2, 3]
         spark.range(9).write.parquet(f"{root}/other/v000001")
