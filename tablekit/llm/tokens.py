@@ -56,16 +56,16 @@ def chunks_of(text: str) -> list:
 class ChunkEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
-    ``encode_new`` gives the ids of many strings at once.  Once ``limit`` chunks
-    are known, they are set aside and only those that occur again come back, so
-    at most about twice as many stay in memory: the ones in use.
+    ``encode_new`` gives the ids of many strings at once.  The first ``limit``
+    chunks stay in memory, where most words in use are soon among them; of later
+    ones, only the latest do.
     """
 
-    def __init__(self, encode_new: Callable[[list[str]], list[bytes]], limit: int = 500_000):
+    def __init__(self, encode_new: Callable[[list[str]], list[bytes]], limit: int = 1_000_000):
         self._encode_new = encode_new
         self._limit = limit
         self._known: dict = {}
-        self._aside: dict = {}
+        self._latest: dict = {}
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """Ids of each text; a null text counts as empty and has none."""
@@ -73,17 +73,17 @@ class ChunkEncoder:
         found = [list(map(self._known.get, parts)) for parts in split]
         lacking = [i for i, ids in enumerate(found) if None in ids]
         unknown = {c for i in lacking for c, ids in zip(split[i], found[i]) if ids is None}
-        back = self._aside.keys() & unknown
-        self._known.update((c, self._aside[c]) for c in back)
-        if new := list(unknown - back):
+        if new := list(unknown - self._latest.keys()):
             strings = [c[0] if isinstance(c, tuple) else " " + c for c in new]
-            self._known.update(zip(new, self._encode_new(strings)))
+            self._latest.update(zip(new, self._encode_new(strings)))
         for i in lacking:
-            found[i] = map(self._known.__getitem__, split[i])
-        out = [b"".join(ids) for ids in found]
-        if len(self._known) > self._limit:
-            self._aside, self._known = self._known, {}
-        return out
+            found[i] = [self._latest[c] if ids is None else ids for c, ids in zip(split[i], found[i])]
+        if len(self._known) < self._limit:
+            self._known.update(self._latest)
+            self._latest = {}
+        elif len(self._latest) > self._limit // 8:
+            self._latest = {}
+        return [b"".join(ids) for ids in found]
 
 
 def library_encoder(tokenizer_file: str) -> ChunkEncoder:
