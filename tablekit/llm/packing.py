@@ -36,8 +36,8 @@ def pack(docs: DataFrame, tokenizer_file: str, longest: int = 1024) -> DataFrame
 
     A document is its tokenizer's ids and then ``END_ID``.  A null or empty
     text is that one id.  Rows are taken one by one, so repeated rows and null
-    ids each give their own pieces.  ``longest`` is a power of two.  Write the
-    result ``partitionBy("length")`` to have one folder per bucket.
+    ids each give their own pieces.  ``longest`` is a power of two.  See
+    ``write_by_length`` for a trainer's input.
     """
     if longest < 1 or longest & (longest - 1):
         raise ValueError("longest must be a power of two")
@@ -60,3 +60,10 @@ def pack(docs: DataFrame, tokenizer_file: str, longest: int = 1024) -> DataFrame
 
     cut = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(pieces, PIECES)
     return cut.withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("bigint")})
+
+
+def write_by_length(pieces: DataFrame, path: str) -> None:
+    """Write packed pieces into one folder per length, so that a batch of equal
+    sequences is read from one of them.  Tasks write straight to the folders,
+    without a shuffle."""
+    pieces.write.partitionBy("length").parquet(path)

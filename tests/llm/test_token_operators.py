@@ -56,6 +56,16 @@ def test_pieces_are_powers_of_two_and_hold_every_id_once(docs, library):
         assert np.frombuffer(b"".join(ids for _, ids in sorted(pieces[i])), "<u4").tolist() == [*library(t), packing.END_ID]
 
 
+def test_a_bucket_holds_pieces_of_one_length(spark, docs):
+    path = fresh_path(spark, "pieces")
+    pieces = packing.pack(docs, FILE, longest=64)
+    packing.write_by_length(pieces, path)
+    bucket = spark.read.parquet(f"{path}/length=8")
+    assert {len(r.ids) for r in bucket.collect()} == {4 * 8} and bucket.count() == pieces.where("length = 8").count()
+    assert spark.read.parquet(path).count() == pieces.count()
+    assert packing.pack(docs.limit(0), FILE).count() == 0
+
+
 @pytest.mark.parametrize("ids", [[0], [5] * 1500, list(range(1100)), [70_000, 3, 70_000]])
 def test_wavelet_matrix_answers_like_the_plain_sequence(ids):
     matrix = wavelet.WaveletMatrix.of(np.array(ids, np.uint32))
