@@ -13,6 +13,7 @@ import io
 import zipfile
 from importlib import resources
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tablekit.runtime import fresh_path
@@ -40,7 +41,7 @@ def register_merging_aggregate(spark: SparkSession, name: str, class_name: str,
     ``name`` in SQL.  A class is compiled once per application."""
     try:
         spark.udf.registerJavaUDAF(name, class_name)
-    except Exception:  # not compiled in this application yet
+    except AnalysisException:  # not compiled in this application yet
         spark.sql(f"ADD JAR '{compile_jar(spark, source)}'")
         spark.udf.registerJavaUDAF(name, class_name)
 
