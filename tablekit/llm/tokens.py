@@ -45,12 +45,19 @@ def default_tokenizer() -> str:
 
 def chunks_of(text: str) -> list:
     """The chunks of a text: a string for a chunk that follows a space, a
-    one-item tuple for the first, which follows none."""
-    parts = text.split(" ")
-    if "" in parts or " ".join(map(str.strip, parts)) != text:
-        parts = BOUNDARY.split(text)
-    parts[0] = (parts[0],)
-    return parts
+    tuple of the whole string for others: the first, which follows none, and a
+    last one that ends in white space."""
+    first, *parts = BOUNDARY.split(text)
+    if parts and parts[-1][-1].isspace():
+        parts[-1] = (" " + parts[-1], "end")
+    return [(first, "end") if first[-1].isspace() else (first,), *parts]
+
+
+def is_chunk(part: str | tuple[str]) -> bool:
+    """Whether a part between two spaces is a chunk: it holds something, and no
+    white space stands next to those spaces."""
+    text = part if isinstance(part, str) else part[0]
+    return text != "" and text == text.strip()
 
 
 class ChunkEncoder:
@@ -69,15 +76,28 @@ class ChunkEncoder:
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """Ids of each text; a null text counts as empty and has none."""
-        split = [chunks_of(t) if t else [] for t in texts]
-        found = [list(map(self._known.get, parts)) for parts in split]
-        lacking = [i for i, ids in enumerate(found) if None in ids]
-        unknown = {c for i in lacking for c, ids in zip(split[i], found[i]) if ids is None}
-        if new := list(unknown - self._latest.keys()):
+        known, found, gaps = self._known.get, [], []
+        for text in texts:
+            if not text:
+                found.append([])
+                continue
+            parts = text.split(" ")
+            parts[0] = (parts[0],)
+            ids = list(map(known, parts))
+            lacking = [(at, parts[at]) for at, i in enumerate(ids) if i is None] if None in ids else []
+            # Parts that are known are chunks; if the others are too, so is every part.
+            if not all(is_chunk(part) for _, part in lacking):
+                parts = chunks_of(text)
+                ids = list(map(known, parts))
+                lacking = [(at, parts[at]) for at, i in enumerate(ids) if i is None]
+            found.append(ids)
+            gaps.append((ids, lacking))
+        if new := list({c for _, lacking in gaps for _, c in lacking} - self._latest.keys()):
             strings = [c[0] if isinstance(c, tuple) else " " + c for c in new]
             self._latest.update(zip(new, self._encode_new(strings)))
-        for i in lacking:
-            found[i] = [self._latest[c] if ids is None else ids for c, ids in zip(split[i], found[i])]
+        for ids, lacking in gaps:
+            for at, chunk in lacking:
+                ids[at] = self._latest[chunk]
         if len(self._known) < self._limit:
             self._known.update(self._latest)
             self._latest = {}
