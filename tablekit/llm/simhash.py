@@ -6,11 +6,11 @@ linked, and linked documents form groups.
 
 To find the links, read the fingerprints as paths of a binary trie and walk
 pairs of nodes down together: each pair carries the bits in which its paths
-differ so far, and is dropped once these exceed the limit.  The upper levels
-are dealt out over the cluster.  Two fingerprints with at most ``d`` differing
-bits agree in one of ``d + 1`` bands of bits, so for each band a trie that
-starts with it needs only the pairs that agree there; every band value is then
-a trie of its own.
+differ so far, and is dropped once these exceed the limit.  The walks are dealt
+out over the cluster.  Two fingerprints with at most ``d`` differing bits agree
+in one of ``d + 1`` bands of bits, so the fingerprints of every band value are a
+trie of their own.  Where that holds too many, the same rule applies to the bits
+outside the band: each fingerprint goes to ``d + 1`` smaller tries.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from tablekit.llm.components import components
 from tablekit.llm.tokens import slices
 from tablekit.runtime import stored
 
-#: Fingerprints of one band value that a task joins in one go.
+#: Fingerprints that a task joins in one go.
 BLOCK = 2048
 
 
@@ -113,28 +113,52 @@ def spanning(a: np.ndarray, b: np.ndarray) -> Iterator[tuple[int, int]]:
             yield x, y
 
 
+def bands_outside(mask: int, n: int) -> list[int]:
+    """The bits outside a mask, dealt into ``n`` masks.  Like longs, masks are signed."""
+    free = [b for b in range(64) if not mask >> b & 1]
+    bits = [sum(1 << b for b in free[i::n]) for i in range(n)]
+    return [m - (m >> 63 << 64) for m in bits]
+
+
+def tries(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Every distinct fingerprint with the tries that it is in: those that agree in
+    the bits of ``mask`` have one ``value`` there.  Any two fingerprints within
+    ``max_bits`` differing bits share a trie.
+
+    A band value with more than ``BLOCK`` fingerprints is divided by the bands
+    outside it.  What is larger still holds fingerprints that agree in nearly half
+    their bits; it is dealt into blocks, and each pair of blocks (``i``, ``j``) is
+    joined on its own, so no task holds them all.
+    """
+    n = max_bits + 1
+    keys, value = ["mask", "value"], F.col("fingerprint").bitwiseAND(F.col("mask"))
+    masks = bands_outside(0, n)
+    within = F.create_map(*(F.lit(x) for m in masks for x in (m, [m | k for k in bands_outside(m, n)])))
+
+    banded = prints.select("fingerprint", F.explode(F.lit(masks)).alias("mask")).withColumn("value", value)
+    sizes = banded.groupBy(*keys).count().where("count > 1")
+    small = banded.join(sizes.where(F.col("count") <= BLOCK), keys).select(
+        *keys, F.lit(0).alias("i"), F.lit(0).alias("j"), F.lit(False).alias("second"), "fingerprint")
+
+    crowded = banded.join(sizes.where(F.col("count") > BLOCK), keys).select(
+        "fingerprint", F.explode(within[F.col("mask")]).alias("mask")).withColumn("value", value)
+    blocks = crowded.groupBy(*keys).count().where("count > 1").select(
+        *keys, F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).cast("int")
+    return small.unionByName(crowded.join(blocks, keys).withColumn("own", own).select(
+        *keys, "fingerprint", "own", F.explode(F.expr("sequence(0, blocks - 1)")).alias("other")).select(
+        *keys, F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+        (F.col("own") > F.col("other")).alias("second"), "fingerprint"))
+
+
 def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links ``(a, b)`` that connect all fingerprints within ``max_bits``
     differing bits of each other.  ``prints`` holds distinct fingerprints.
 
-    A band value with more than ``BLOCK`` fingerprints is dealt into blocks,
-    and each pair of blocks is joined on its own, so no task holds them all.
     Links that close a circle inside one join are left out: they connect
     nothing new.
     """
-    bands = max_bits + 1
-    width = 64 // bands
-    banded = prints.select("fingerprint", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).alias("band")).withColumn(
-        "value", F.expr(f"shiftrightunsigned(fingerprint, band * {width}) & {(1 << width) - 1}L"))
-    sizes = banded.groupBy("band", "value").count().where("count > 1").withColumn(
-        "blocks", F.ceil(F.col("count") / BLOCK).cast("int"))
-    own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).cast("int")
-    dealt = banded.join(sizes, ["band", "value"]).withColumn("own", own).select(
-        "band", "value", "fingerprint", "own",
-        F.explode(F.expr("sequence(0, blocks - 1)")).alias("other")).select(
-        "band", "value", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-        (F.col("own") > F.col("other")).alias("second"), "fingerprint")
-    keys = ["band", "value", "i", "j"]
+    keys = ["mask", "value", "i", "j"]
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_groups(batches, keys):
@@ -148,7 +172,7 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.array([f[s] for f in found], pa.int64()) for s in (0, 1)], names=["a", "b"])
 
-    return dealt.repartition(*keys).sortWithinPartitions(*keys, "fingerprint").mapInArrow(joined, "a bigint, b bigint")
+    return tries(prints, max_bits).repartition(*keys).sortWithinPartitions(*keys, "fingerprint").mapInArrow(joined, "a bigint, b bigint")
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
