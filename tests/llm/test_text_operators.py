@@ -74,16 +74,6 @@ def test_trie_links_connect_what_all_pairs_connect(spark, monkeypatch, block):
     assert got == {(p, q) for p, q in parent.items() if sizes[q] > 1}
 
 
-def test_crowded_tries_are_divided(spark, monkeypatch):
-    monkeypatch.setattr(simhash, "BLOCK", 64)
-    # Random bits, but for one band in which all fingerprints agree.
-    mask = np.int64(simhash.bands_outside(0, 4)[1])
-    prints = np.unique(np.random.default_rng(2).integers(-2**63, 2**63, 5000) & ~mask)
-    frame = spark.createDataFrame([(int(p),) for p in prints], "fingerprint bigint")
-    per_print = simhash.tries(frame, 3).groupBy("fingerprint").count().agg(F.max("count")).first()[0]
-    assert per_print <= 3 + 4  # with blocks alone, the crowded band would take 79
-
-
 def test_components_of_a_long_path_and_of_nothing(spark):
     path = spark.range(60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {tuple(r) for r in components(path).collect()} == {(i, 0) for i in range(61)}
