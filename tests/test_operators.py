@@ -12,7 +12,7 @@ from tablekit.operators import sets
 from tablekit.operators.cleaning import SchemaMismatch, conform_schema, drop_copies, strict_double
 from tablekit.operators.relational import cogroup, lookup_join, parity, share_of_total, top_per_group
 from tablekit.plans.names import NAME_RECORD
-from tablekit.sources.lines import classify_name_lines, parse_delimited_lines, parse_salary_lines
+from tablekit.sources.lines import accepted_name_fields, classify_name_lines, parse_delimited_lines, parse_salary_lines
 
 
 def rows(df, *cols):
@@ -274,3 +274,15 @@ def test_a_line_of_wrong_arity_fails_every_read(spark, read):
     df = spark.createDataFrame([("Id,Name",), ("1,Ann",), ("2",)], "line string")
     with pytest.raises(Exception, match="expected 2 fields, got 1"):
         read(parse_delimited_lines(df, "line", ["Id", "Name"]))
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_filters_on_fields_split_each_line_once(spark):
+    lines = spark.createDataFrame([("1,Ann,1910,F,CA,120",), ("Id,Name,Year,Gender,State,Count",), ("2,Bo,1910,M",)], "line string")
+    valid = classify_name_lines(lines).where("status = 'valid' AND name = 'Ann'")
+    maps = accepted_name_fields(lines).where("fields['Name'] = 'Ann'")
+    assert [r.id for r in valid.collect()] == [1] and [r.fields["Count"] for r in maps.collect()] == ["120"]
+    assert _plan(valid).count("regexp_replace") == _plan(maps).count("regexp_replace") == 1
