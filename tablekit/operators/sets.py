@@ -16,13 +16,15 @@ def union_distinct(a: DataFrame, a_col: str, b: DataFrame, b_col: str, name: str
 
 
 def intersect_distinct(a: DataFrame, a_col: str, b: DataFrame, b_col: str, name: str) -> DataFrame:
-    """Distinct values found in both columns (null equals null)."""
-    return _values(a, a_col, name).intersect(_values(b, b_col, name))
+    """Distinct values found in both columns (null equals null).  Repeats in
+    ``b`` go before the columns meet, so the join holds each value once."""
+    return _values(a, a_col, name).intersect(_values(b, b_col, name).distinct())
 
 
 def except_distinct(a: DataFrame, a_col: str, b: DataFrame, b_col: str, name: str) -> DataFrame:
-    """Distinct values of ``a`` absent from ``b`` (null equals null)."""
-    return _values(a, a_col, name).subtract(_values(b, b_col, name))
+    """Distinct values of ``a`` absent from ``b`` (null equals null).  Repeats in
+    ``b`` go before the columns meet, so the join holds each value once."""
+    return _values(a, a_col, name).subtract(_values(b, b_col, name).distinct())
 
 
 def distinct_pairs(a: DataFrame, a_col: str, a_name: str, b: DataFrame, b_col: str, b_name: str) -> DataFrame:

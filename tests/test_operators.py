@@ -286,3 +286,12 @@ def test_filters_on_fields_split_each_line_once(spark):
     maps = accepted_name_fields(lines).where("fields['Name'] = 'Ann'")
     assert [r.id for r in valid.collect()] == [1] and [r.fields["Count"] for r in maps.collect()] == ["120"]
     assert _plan(valid).count("regexp_replace") == _plan(maps).count("regexp_replace") == 1
+
+
+def test_set_operations_join_distinct_values(spark):
+    a, b = (spark.range(n).selectExpr("CAST(id % 3 + %d AS string) AS v".replace("%d", str(k))) for n, k in ((50, 0), (70, 1)))
+    for op, want in ((sets.intersect_distinct, ["1", "2"]), (sets.except_distinct, ["0"])):
+        out = op(a, "v", b, "v", "v")
+        second_input = _plan(out).split("Join ")[1].split("\n")[-4:]
+        assert any("+- Aggregate" in x for x in second_input), second_input
+        assert sorted(r.v for r in out.collect()) == want
