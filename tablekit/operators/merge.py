@@ -56,6 +56,19 @@ def _read(spark: SparkSession, root: str, record: dict, buckets: Sequence[str])
     return spark.read.schema(record["schema"]).parquet(*(f"{root}/{record['folders'][b]}" for b in buckets))
 
 
+def _latest(rows: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    """One row per key with its ``_bucket``, a delivered one if there is any.
+
+    One shuffle serves both the choice and the write: the rows of a key meet in
+    a quarter of its bucket, and that is written where it is.
+    """
+    quarter = F.pmod(F.xxhash64(*keys), F.lit(4 * buckets)).cast("int")
+    row = F.struct(*[c for c in rows.columns if c != "_delivered"])
+    latest = rows.withColumn("_quarter", quarter).repartition("_quarter").groupBy("_quarter", *keys).agg(
+        F.max_by(row, "_delivered").alias("_row"))
+    return latest.select("_row.*", (F.col("_quarter") % buckets).alias("_bucket"))
+
+
 def merge_by_key(spark: SparkSession, root: str, delivery: DataFrame, keys: Sequence[str], buckets: int = 64) -> list[int]:
     """Upsert ``delivery`` into the table at ``root`` by ``keys``; returns the
     buckets that were rewritten.
@@ -70,16 +83,15 @@ def merge_by_key(spark: SparkSession, root: str, delivery: DataFrame, keys: Sequ
     number, record = _record(spark, root)
     buckets = record["buckets"] or buckets
     in_bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
-    incoming = delivery.dropDuplicates(keys)
+    rows = delivery.withColumn("_delivered", F.lit(True))
     touched = sorted(r[0] for r in delivery.select(in_bucket).distinct().collect())  # no more than there are buckets
     stored = [str(b) for b in touched if str(b) in record["folders"]]
     if stored:
-        current = _read(spark, root, record, stored)
-        incoming = current.join(incoming.select(*keys), keys, "left_anti").select(*current.columns).unionByName(
-            incoming.select(*current.columns))
+        current = _read(spark, root, record, stored).withColumn("_delivered", F.lit(False))
+        rows = current.unionByName(rows.select(*current.columns))
     if touched:
         folder = f"parts/{uuid.uuid4().hex}"
-        incoming.withColumn("_bucket", in_bucket).hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(f"{root}/{folder}")
+        _latest(rows, keys, buckets).write.partitionBy("_bucket").parquet(f"{root}/{folder}")
         _commit(spark, root, number + 1, {
             "buckets": buckets, "schema": record.get("schema") or delivery.schema.toDDL(),
             "folders": record["folders"] | {str(b): f"{folder}/_bucket={b}" for b in touched}})

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablekit.operators.layout import cached_table, compact_table, key_skew_profile, partition_sizes, rebalance_table, route_by_key
-from tablekit.operators.merge import merge_by_key, read_merged
+from tablekit.operators.merge import _latest, merge_by_key, read_merged
 from tablekit.operators.relational import parity
 from tablekit.operators.versions import publish, read_current
 from tablekit.plans import commits, name_lines, names
@@ -222,3 +222,10 @@ def test_versions_need_no_success_files_and_uncommitted_ones_are_skipped(spark):
             read_current(spark, f"{root}/other")
     finally:
         conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+
+
+def test_a_merge_shuffles_its_rows_once(spark):
+    rows = spark.createDataFrame([(1, "old", False), (1, "new", True), (2, "kept", False)], "id bigint, v string, _delivered boolean")
+    latest = _latest(rows, ["id"], 8)
+    assert latest._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted((r.id, r.v) for r in latest.collect()) == [(1, "new"), (2, "kept")]
