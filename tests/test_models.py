@@ -2,12 +2,14 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import PolynomialExpansion
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tablekit.learn.evaluation import accuracy_report, hard_prediction_auc, roc_auc
 from tablekit.learn.features import key_fold, key_split
+from tablekit.learn.pipelines import tabular_pipeline
 from tablekit.plans import animals, battle, passengers
 
 from .helpers import murmur3_32
@@ -272,3 +274,16 @@ def test_network_does_not_depend_on_how_rows_are_stored(spark, sf001, tmp_path):
     table.orderBy("cyr_name", ascending=False).repartition(5).write.parquet(f"{tmp_path}/edible_animals.parquet")
     weights = [animals.run_edible_neural_network(spark, d).report["first_layer_weights"] for d in (sf001, str(tmp_path))]
     assert weights[0] == pytest.approx(weights[1], rel=1e-6)
+
+
+def test_components_are_fitted_on_kept_sparse_features(spark):
+    rows = spark.range(60).selectExpr(
+        "id", "CAST(id % 2 AS double) AS label", "CAST(id % 7 AS double) AS x", "concat('name', id % 30) AS name")
+    tree = DecisionTreeClassifier(seed=1)
+    built = tabular_pipeline(tree, ["x"], text_col="name", text_features=100, scale=True, pca_k=3)
+    built.stages[0].setInputCols(["x"])
+    model = built.pipeline.fit(rows)
+    assert len(model.stages) == len(built.stages)
+    out = model.transform(rows)
+    assert out.count() == 60 and {"compact", "components", "prediction"} <= set(out.columns)
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
