@@ -287,3 +287,7 @@ def test_components_are_fitted_on_kept_sparse_features(spark):
     out = model.transform(rows)
     assert out.count() == 60 and {"compact", "components", "prediction"} <= set(out.columns)
     assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
+def test_node_batches_of_four_tasks_fit_an_executor():
+    assert 4 * passengers._forest().getMaxMemoryInMB() <= 1024
