@@ -2,15 +2,19 @@
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import PolynomialExpansion
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from tablekit.learn import forests
 from tablekit.learn.evaluation import accuracy_report, hard_prediction_auc, roc_auc
 from tablekit.learn.features import key_fold, key_split
 from tablekit.learn.pipelines import tabular_pipeline
 from tablekit.plans import animals, battle, passengers
+from tablekit.runtime import shared_root
 
 from .helpers import murmur3_32
 
@@ -291,3 +295,28 @@ def test_components_are_fitted_on_kept_sparse_features(spark):
 
 def test_node_batches_of_four_tasks_fit_an_executor():
     assert 4 * passengers._forest().getMaxMemoryInMB() <= 1024
+
+
+def test_forest_grown_in_parts_votes_as_one(spark, monkeypatch, tmp_path):
+    rows = spark.range(400).selectExpr("id", "CAST(id % 10 < 4 AS double) AS label", "array(id % 10 + 0D, id % 7 + 0D) AS x")
+    rows = rows.select("id", "label", array_to_vector("x").alias("features"))
+    shared_root(spark)
+    monkeypatch.setattr(forests, "PART_SIZE", 1200)
+    monkeypatch.setattr(forests, "PARTS_AT_ONCE", 2)
+    forest = forests.PartedForestClassifier(numTrees=14, maxDepth=3, seed=5)
+    model = forest.fit(rows)
+    assert [model.part(i).getNumTrees for i in range(model.parts)] == [3, 3, 3, 3, 2]
+    scored = model.transform(rows)
+    found = {r.id: r for r in scored.collect()}
+    assert len(found) == 400 and set(scored.columns) == {*rows.columns, "rawPrediction", "probability", "prediction"}
+    votes = [{r.id: r.rawPrediction for r in model.part(i).transform(rows).collect()} for i in range(model.parts)]
+    for i, r in found.items():
+        assert list(r.rawPrediction) == pytest.approx([sum(v[i][c] for v in votes) for c in (0, 1)])
+        assert r.prediction == r.label == float(r.probability[1] > 0.5)
+
+    PipelineModel([model]).write().save(f"{tmp_path}/saved")
+    again = PipelineModel.load(f"{tmp_path}/saved").transform(rows.repartition(3))
+    other = forest.fit(rows.repartition(5)).transform(rows)
+    expected = {i: r.rawPrediction for i, r in found.items()}
+    assert {r.id: r.rawPrediction for r in again.collect()} == {r.id: r.rawPrediction for r in other.collect()} == expected
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
