@@ -320,3 +320,24 @@ def test_forest_grown_in_parts_votes_as_one(spark, monkeypatch, tmp_path):
     expected = {i: r.rawPrediction for i, r in found.items()}
     assert {r.id: r.rawPrediction for r in again.collect()} == {r.id: r.rawPrediction for r in other.collect()} == expected
     assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
+def test_settings_with_forests_in_parts_are_fitted_one_by_one(spark, data_root, monkeypatch):
+    growing, most = [], []
+    fit = forests.PartedForestClassifier._fit
+
+    def watched(self, dataset):
+        growing.append(1)
+        most.append(len(growing))
+        try:
+            return fit(self, dataset)
+        finally:
+            growing.pop()
+
+    few = forests.PartedForestClassifier(numTrees=4, maxDepth=3, seed=5)
+    monkeypatch.setattr(passengers, "_forest", lambda: few)
+    monkeypatch.setattr(forests, "PART_SIZE", 600)
+    monkeypatch.setattr(forests.PartedForestClassifier, "_fit", watched)
+    r = passengers.run_passenger_cross_validation(spark, f"{data_root}/sf0.001", (20,), (3, 5), folds=2)
+    assert len(most) == 5 and max(most) == 1
+    assert r.report["reloaded_differences"] == 0 and r.frame.count() == 2
